@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # White space as Python's str.split/str.strip see it.
 PY_WS = r"\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -135,7 +136,7 @@ def _lower_strip(s: str) -> str:
     return "".join(ch for ch in s if unicodedata.category(ch) != "Mn")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _lower_strip_udf(texts: pd.Series) -> pd.Series:
     return texts.map(lambda s: None if s is None else _lower_strip(s))
 
