@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seqtide.functions import text as tx
 from seqtide.functions.draws import uniform
-from seqtide.functions.labels import PROFILE_LABELS, UNSUP, label_id_expr, n_labels_expr
+from seqtide.functions.labels import PROFILE_LABELS, PROFILE_LAYOUT, UNSUP, label_id_expr, n_labels_expr
 from seqtide.functions.scores import one_hot
 from seqtide.operators import augment as aug
 from seqtide.operators.encode import keep_part, layout, pair_keep_lengths
@@ -517,3 +517,141 @@ def mixed_training_batches(spark: SparkSession, folder: str, steps: int = 10, ba
         )
         result = part if result is None else result.unionByName(part)
     return result
+
+
+# ------------------------------------------------------------ file readers
+
+PROFILE_LAYOUTS = PROFILE_LAYOUT
+
+
+def read_corpus_files(spark: SparkSession, root: str, profiles: list[str] | None = None) -> DataFrame:
+    """Read ``root/<profile>/split=<split>/`` corpus files in each profile's layout.
+
+    Lines keep their file order (numbered without a single-task read), a
+    headed layout skips its header, and fields parse with CSV quoting.
+    Returns one row per data line: profile, split, line, label, text_a, text_b.
+    """
+    from seqtide.sources.tagged import read_numbered_lines
+
+    result = None
+    for profile in profiles or list(PROFILE_LAYOUT):
+        layout = PROFILE_LAYOUT[profile]
+        lines = read_numbered_lines(spark, f"{root}/{profile}/*/*")
+        lines = lines.withColumn("split", F.regexp_extract("file", r"/split=([^/]+)/[^/]+$", 1))
+        if layout == "tsv_content_label_id":
+            schema, sep, skip = "content string, label string, id string", "\t", 1
+        elif layout == "csv_label_text":
+            schema, sep, skip = "label string, text string", ",", 0
+        else:
+            schema, sep, skip = "label string, title string, text string", ",", 0
+        opts = {"sep": sep, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": ""}
+        parsed = lines.where(F.col("line_no") >= skip).withColumn("_v", F.from_csv("line", schema, opts))
+        if layout == "tsv_content_label_id":
+            text_a, text_b = F.col("_v.content"), F.lit(None).cast("string")
+        elif layout == "csv_label_text":
+            text_a, text_b = F.col("_v.text"), F.lit(None).cast("string")
+        else:
+            text_a, text_b = F.col("_v.text"), F.coalesce(F.col("_v.title"), F.lit(""))
+        part = parsed.select(
+            F.lit(profile).alias("profile"), "split", (F.col("line_no") - skip).cast("long").alias("line"),
+            F.col("_v.label").alias("label"), F.coalesce(text_a, F.lit("")).alias("text_a"), text_b.alias("text_b"))
+        result = part if result is None else result.unionByName(part)
+    return result
+
+
+def manifest_selection(spark: SparkSession, root: str, manifest: DataFrame, strict: bool = False,
+                       report: dict | None = None) -> DataFrame:
+    """Documents named in ``manifest (position, id)`` from ``root/<split>/<label>/<id>`` files.
+
+    Missing label folders are simply absent from the listing; names without a
+    file are reported, and fail the job when ``strict``.
+    """
+    files = spark.read.text(f"{root}/*/*/*").select(
+        F.col("value").alias("content"), F.col("_metadata.file_path").alias("_p"))
+    files = files.select(
+        F.regexp_extract("_p", r"/([^/]+)$", 1).alias("id"),
+        F.regexp_extract("_p", r"/([^/]+)/[^/]+$", 1).alias("label"), "content")
+    missing = manifest.join(files.select("id"), "id", "left_anti")
+    n_missing = missing.count()
+    if report is not None:
+        report["missing"] = [r["id"] for r in missing.orderBy("position").limit(1000).collect()]
+        report["n_missing"] = n_missing
+    if strict and n_missing:
+        raise FileNotFoundError(f"{n_missing} manifest names have no file")
+    return manifest.join(files, "id").select(F.col("position").cast("long"), "id", "label", "content")
+
+
+ENCODED_SCHEMA = "user_id bigint, input_ids array<int>, input_mask array<int>"
+
+
+def encoded_set_scan(spark: SparkSession, root: str, length: int = 256, report: dict | None = None) -> DataFrame:
+    """Read encoded shards with the fixed schema; keep rows whose arrays have the fixed length.
+
+    Shards are first read with merged schemas so that any shard whose columns
+    or types differ fails the job instead of reading as nulls.
+    """
+    from pyspark.sql.types import _parse_datatype_string
+
+    expected = _parse_datatype_string(ENCODED_SCHEMA)
+    found = spark.read.option("mergeSchema", "true").parquet(root).schema
+    if {f.name: f.dataType for f in found.fields} != {f.name: f.dataType for f in expected.fields}:
+        raise ValueError(f"encoded shards do not match {ENCODED_SCHEMA}: {found.simpleString()}")
+    rows = spark.read.schema(expected).parquet(root)
+    ok = (F.size("input_ids") == length) & (F.size("input_mask") == length)
+    if report is not None:
+        report["wrong_length"] = rows.where(~ok).count()
+    return rows.where(ok).select("user_id", F.size(F.filter("input_ids", lambda x: x != 0)).cast("int").alias("n_real"))
+
+
+# ---------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names.
+
+CLEAN_WEB_TEXT_SQL = r"""
+WITH t AS (SELECT doc_id, text, replace(replace(replace(text, '<br />', ' '), '&quot;', '"'), '<p>', ' ') AS t3
+           FROM review_docs),
+l AS (SELECT doc_id, text, CASE WHEN contains(t3, '<a href=')
+        THEN replace(replace(regexp_replace(t3, '<a href=[^>]*>', '', 'g'), '<a href=', ''), '</a>', '')
+        ELSE t3 END AS t4 FROM t)
+SELECT doc_id, replace(replace(t4, '\n', ' '), '\', ' ') AS cleaned FROM l
+"""
+
+UNESCAPE_ENTITIES_SQL = r"""
+SELECT doc_id, replace(replace(replace(replace(replace(replace(replace(replace(replace(text,
+    '&quot;', '"'), '&amp;', '&'), '&lt;', '<'), '&gt;', '>'), '&nbsp;', ' '), '&ldquo;', chr(8220)),
+    '&rdquo;', chr(8221)), '&mdash;', ''), chr(160), ' ') AS text
+FROM review_docs
+"""
+
+FULL_TO_HALF_WIDTH_SQL = (
+    "SELECT doc_id, translate(text, '" + "　" + "".join(chr(c) for c in range(0xFF01, 0xFF5F)).replace("'", "''")
+    + "', '" + " " + "".join(chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F)).replace("'", "''")
+    + "') AS text FROM review_docs"
+)
+
+PRINTABLE_ASCII_ONLY_SQL = r"""
+SELECT doc_id, regexp_replace(text, '[^\x09-\x0D\x20-\x7E]', '', 'g') AS text FROM review_docs
+"""
+
+SUPERVISION_FILTER_SQL = """
+SELECT doc_id, profile, split, label FROM review_docs
+WHERE NOT (profile = 'imdb' AND coalesce(label, '') = 'unsup' AND length(coalesce(text, '')) < 500)
+  AND coalesce(label, '') <> 'unsup'
+"""
+
+EXAMPLE_GUIDS_SQL = """
+SELECT doc_id, profile, split || '-' || coalesce(file_id, CAST(line_no AS VARCHAR)) AS guid FROM review_docs
+"""
+
+LOAD_VOCABULARY_SQL = r"""
+SELECT vocab_name, regexp_replace(token, '^\s+|\s+$', '', 'g') AS token, CAST(max(line_no) AS INTEGER) AS id
+FROM vocab_lines GROUP BY ALL
+"""
+
+WORKER_SHARDS_SQL = """
+WITH r AS (SELECT doc_id, row_number() OVER (ORDER BY doc_id) - 1 AS r, count(*) OVER () AS n FROM review_docs),
+p AS (SELECT *, n // 4 AS q, n % 4 AS rem FROM r)
+SELECT doc_id,
+       CAST(CASE WHEN r < (q + 1) * rem THEN r // (q + 1) ELSE rem + (r - (q + 1) * rem) // q END AS INTEGER) AS shard,
+       CAST(CASE WHEN r < (q + 1) * rem THEN r % (q + 1) ELSE (r - (q + 1) * rem) % q END AS BIGINT) AS pos
+FROM p
+"""

@@ -317,3 +317,76 @@ def merge_prediction_shards(spark: SparkSession, folder_path: str, out: str,
     if report is not None:
         report["repeated_users"] = merged.groupBy("user_id").count().where(F.col("count") > 1).count()
     return merged
+
+
+# ---------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names.
+
+_DECISION = "CASE WHEN len(list_filter(scores, lambda x: isnan(x))) > 0 THEN NULL ELSE list_position(scores, list_max(scores)) END"
+_LABELLED = """(SELECT user_id, age - 1 AS a, gender - 1 AS g FROM (SELECT DISTINCT * FROM user_seqs)
+    WHERE split = 'train' AND age BETWEEN 1 AND 10 AND gender BETWEEN 1 AND 2)"""
+_CLEAN = "(SELECT DISTINCT * FROM class_scores WHERE len(list_filter(scores, lambda x: isnan(x))) = 0)"
+_DEV = f"""(SELECT v.user_id, v.a + 1 AS age, v.g + 1 AS gender FROM
+    (SELECT *, row_number() OVER (ORDER BY user_id) - 1 AS rn, count(*) OVER () AS n FROM {_LABELLED}) v
+    WHERE rn < n // 5)"""
+
+COMPOSITE_LABEL_DECODE_SQL = f"""
+WITH d AS (SELECT user_id, model, {_DECISION} - 1 AS c FROM (SELECT DISTINCT * FROM class_scores) WHERE task = 'all')
+SELECT user_id, model, CAST(c AS INTEGER) AS c, CAST(c % 10 + 1 AS INTEGER) AS predicted_age,
+       CAST(c // 10 + 1 AS INTEGER) AS predicted_gender
+FROM d
+"""
+
+DEV_ACCURACY_REPORT_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM class_scores),
+k AS (SELECT user_id, model, task, {_DECISION} AS k FROM s),
+d AS (SELECT user_id, model,
+             max(CASE WHEN task = 'age' THEN k WHEN task = 'all' THEN (k - 1) % 10 + 1 END) AS pa,
+             max(CASE WHEN task = 'gender' THEN k WHEN task = 'all' THEN (k - 1) // 10 + 1 END) AS pg
+      FROM k GROUP BY ALL),
+j AS (SELECT d.*, dev.age, dev.gender FROM d JOIN {_DEV} dev USING (user_id)),
+m AS (SELECT DISTINCT model FROM s)
+SELECT m.model, count(j.pa) AS n_age,
+       avg(CASE WHEN j.pa IS NOT NULL THEN CAST(j.pa = j.age AS DOUBLE) END) AS age_acc,
+       count(j.pg) AS n_gender,
+       avg(CASE WHEN j.pg IS NOT NULL THEN CAST(j.pg = j.gender AS DOUBLE) END) AS gender_acc,
+       age_acc + gender_acc AS acc_sum
+FROM m LEFT JOIN j USING (model) GROUP BY m.model
+"""
+
+FOCAL_LOSS_REPORT_SQL = f"""
+WITH r AS (SELECT s.model, s.task, s.scores, CASE WHEN s.task = 'age' THEN l.a ELSE l.g END AS y
+           FROM {_CLEAN} s JOIN {_LABELLED} l USING (user_id)
+           WHERE s.kind = 'logit' AND s.task IN ('age', 'gender')),
+m AS (SELECT *, list_max(scores) AS mx FROM r),
+p AS (SELECT *, least(greatest(exp(scores[y + 1] - mx) / list_sum(list_transform(scores, lambda z: exp(z - mx))), 1e-7),
+                      1 - 1e-7) AS p FROM m),
+f AS (SELECT model, task, -pow(1 - p, 2) * ln(p) AS f,
+             CASE WHEN task = 'age' THEN [0.35195, 1.49271, 2.02909, 1.50578, 1.30667, 1.01720, 0.66711, 0.31967,
+                                          0.19474, 0.11508][y + 1]
+                  ELSE [2.0, 1.0][y + 1] END AS alpha FROM p)
+SELECT model, task, count(*) AS n, avg(alpha * f) AS weighted, avg(alpha) * avg(f) AS reference
+FROM f GROUP BY model, task
+"""
+
+CONFIDENCE_MASK_REPORT_SQL = f"""
+WITH r AS (SELECT s.model, s.scores, l.a AS y FROM {_CLEAN} s JOIN {_LABELLED} l USING (user_id)
+           WHERE s.kind = 'logit' AND s.task = 'age'),
+m AS (SELECT *, list_max(scores) AS mx FROM r),
+p AS (SELECT model, exp(scores[y + 1] - mx) / list_sum(list_transform(scores, lambda z: exp(z - mx))) AS p FROM m)
+SELECT model, count(*) AS n, count(*) FILTER (WHERE p <= 0.55) AS kept,
+       count(*) FILTER (WHERE p <= 0.55) / count(*) AS kept_share, CAST(0.55 AS DOUBLE) AS threshold,
+       coalesce(sum(-ln(p)) FILTER (WHERE p <= 0.55), 0) / greatest(count(*) FILTER (WHERE p <= 0.55), 1) AS loss
+FROM p GROUP BY model
+"""
+
+CHECKPOINT_HISTORY_SQL = """
+WITH l AS (SELECT DISTINCT * FROM checkpoints),
+s AS (SELECT run_id, step, age_acc + gender_acc AS score FROM l),
+b AS (SELECT *, coalesce(max(score) OVER (PARTITION BY run_id ORDER BY step
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) AS best_before,
+             max(score) OVER (PARTITION BY run_id) AS mx FROM s)
+SELECT run_id, step, score, best_before, coalesce(score > best_before, false) AS improved,
+       coalesce(step = min(CASE WHEN score = mx THEN step END) OVER (PARTITION BY run_id), false) AS is_best
+FROM b
+"""

@@ -370,3 +370,27 @@ def read_tag_prediction_file(spark: SparkSession, path: str, delimiter: str | No
 
 
 TAG_NAME_LIST = TAG_NAMES
+
+
+# ---------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names.
+
+_NAMES_SQL = "[" + ", ".join(f"'{n}'" for n in TAG_NAMES) + "]"
+
+LENGTH_BUCKETED_BATCHES_SQL = """
+WITH l AS (SELECT sent_id, CAST(count(*) AS INTEGER) AS length FROM tag_emissions GROUP BY sent_id),
+r AS (SELECT *, (row_number() OVER (ORDER BY length, sent_id) - 1) // 20 AS batch_id FROM l)
+SELECT sent_id, length, CAST(batch_id AS BIGINT) AS batch_id,
+       CAST(max(length) OVER (PARTITION BY batch_id) AS INTEGER) AS batch_len
+FROM r
+"""
+
+TAG_SCHEME_BACK_TO_IOB2_SQL = f"""
+WITH g AS (SELECT * FROM tag_emissions
+           WHERE sent_id NOT IN (SELECT sent_id FROM tag_emissions WHERE gold_tag IS NULL)),
+n AS (SELECT sent_id, pos, ({_NAMES_SQL})[gold_tag + 1] AS iobes FROM g)
+SELECT sent_id, pos, iobes,
+       CASE WHEN iobes LIKE 'S-%' THEN 'B-' || substr(iobes, 3)
+            WHEN iobes LIKE 'E-%' THEN 'I-' || substr(iobes, 3) ELSE iobes END AS iob2
+FROM n
+"""

@@ -179,3 +179,40 @@ def reference_tokenizer_encoding(spark: SparkSession, folder: str, L: int = 256)
     cols = layout(F.col("_ids"), None, L, ids["[CLS]"], ids["[SEP]"])
     return looked.select("user_id", cols["input_ids"].alias("input_ids"), cols["input_mask"].alias("input_mask"),
                          F.array_repeat(F.lit(0), L).alias("segment_ids"))
+
+
+# ---------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names.
+
+_DOCS = "(SELECT DISTINCT * FROM user_seqs)"
+_TERMS = "regexp_extract_all(lower(coalesce(text, '')), '[\\p{L}\\p{N}_]{2,}')"
+
+BOUNDED_TERM_VOCABULARY_SQL = f"""
+WITH d AS {_DOCS}, n AS (SELECT count(*) AS n FROM d),
+t AS (SELECT user_id, unnest(list_distinct({_TERMS})) AS term FROM d),
+c AS (SELECT term, count(*) AS df FROM t GROUP BY term),
+k AS (SELECT c.* FROM c, n WHERE df >= 256 AND df <= 0.9 * n.n)
+SELECT term, df, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS idx FROM k
+"""
+
+TFIDF_WEIGHTS_SQL = f"""
+WITH d AS {_DOCS}, n AS (SELECT count(*) AS n FROM d),
+t AS (SELECT user_id, unnest({_TERMS}) AS term FROM d),
+c AS (SELECT user_id, term, count(*) AS c FROM t GROUP BY ALL),
+f AS (SELECT term, count(*) AS df FROM c GROUP BY term),
+k AS (SELECT f.* FROM f, n WHERE df >= 256 AND df <= 0.9 * n.n),
+r AS (SELECT c.user_id, c.term, c.c * (ln((1 + n.n) / (1 + k.df)) + 1) AS raw FROM c JOIN k USING (term), n)
+SELECT user_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY user_id)) AS weight FROM r
+"""
+
+TOP_KEYWORDS_SQL = f"""
+WITH d AS {_DOCS}, n AS (SELECT count(*) AS n FROM d),
+t AS (SELECT user_id, unnest(list_filter(regexp_split_to_array(coalesce(text, ''), '\\s+'), lambda x: x <> '')) AS token FROM d),
+c AS (SELECT user_id, token, count(*) AS c FROM t GROUP BY ALL),
+f AS (SELECT token, count(*) AS df FROM c GROUP BY token),
+s AS (SELECT c.user_id, c.token, c.c * log2(n.n / f.df) AS s FROM c JOIN f USING (token), n),
+z AS (SELECT user_id, token, s, s / sqrt(sum(s * s) OVER (PARTITION BY user_id)) AS score FROM s),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, token) AS rank
+      FROM z WHERE s <> 0 AND score > 0.2)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, token, score FROM r WHERE rank <= 5
+"""

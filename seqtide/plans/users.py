@@ -8,6 +8,8 @@ defaulting to a folder under the session's shared work folder.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ from seqtide.sources.tables import read_distinct, read_table
 USER_COLS = ["user_id", "text", "age", "gender", "split"]
 
 
+def share_floor(n: int, fraction: float) -> int:
+    """floor(fraction * n), immune to the fraction's binary rounding (0.2 * 5 is 1, not 0.99..)."""
+    return math.floor(fraction * n + 1e-9)
+
+
 def users(spark: SparkSession, folder: str) -> DataFrame:
     """user_seqs with exact repeats dropped."""
     return read_distinct(spark, folder, "user_seqs")
@@ -170,7 +177,7 @@ def holdout_split(spark: SparkSession, folder: str, k: int | None = None, fracti
     train = users(spark, folder).where(F.col("split") == "train").select("user_id")
     ranked = global_rank(train, ["user_id"], "rn")
     n = ranked.count()
-    cut = k if k is not None else int(fraction * n)
+    cut = k if k is not None else share_floor(n, fraction)
     return ranked.select(
         "user_id", F.when(F.col("rn") < cut, "dev").otherwise("train").alias("split")
     )
@@ -194,7 +201,7 @@ def dev_train_users(spark: SparkSession, folder: str, fraction: float = 0.2) ->
     valid = users(spark, folder).where((F.col("split") == "train") & valid_train_label())
     ranked = global_rank(valid, ["user_id"], "rn")
     n = ranked.count()
-    cut = int(fraction * n)
+    cut = share_floor(n, fraction)
     return ranked.withColumn("role", F.when(F.col("rn") < cut, "dev").otherwise("train"))
 
 
@@ -243,7 +250,7 @@ def prepare_user_sequences(spark: SparkSession, folder: str, out: str | None = N
     # one ordered pass numbers train users and test users separately
     ranked = ordered_scan(valid, ["split", "user_id"], segment_cols=["split"], rank="rn")
     n_train = ranked.where(F.col("split") == "train").count()
-    cut = int(dev_fraction * n_train)
+    cut = share_floor(n_train, dev_fraction)
     prepared = ranked.select(
         "user_id", "text", "age", "gender", "sequence_len", "all_label",
         F.when((F.col("split") == "train") & (F.col("rn") < cut), F.lit("dev"))
@@ -305,3 +312,109 @@ def dataset_checks(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("ok", F.col("violations") == 0)
+
+
+# ---------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names,
+# stating what each job returns; tests compare the jobs with them.
+
+_DISTINCT_USERS = "(SELECT DISTINCT * FROM user_seqs)"
+_LEN = "len(string_split(coalesce(text, ''), ' '))"
+
+TOKEN_SEQUENCE_LENGTH_SQL = f"""
+SELECT user_id,
+       CAST({_LEN} AS INTEGER) AS sequence_len,
+       CAST(len(list_filter(regexp_split_to_array(coalesce(text, ''), '\\s+'), lambda x: x <> '')) AS INTEGER) AS n_tokens
+FROM {_DISTINCT_USERS}
+"""
+
+NULL_FILL_CAST_SQL = f"""
+SELECT user_id, coalesce(text, '') AS text, CAST(age AS INTEGER) AS age, CAST(gender AS INTEGER) AS gender,
+       text IS NULL AS was_null
+FROM {_DISTINCT_USERS}
+"""
+
+REMOVE_STOP_TOKENS_SQL = f"""
+SELECT user_id,
+       array_to_string(list_filter(string_split(coalesce(text, ''), ' '),
+           lambda p: NOT coalesce(regexp_full_match(p, '[1-9][0-9]{{0,2}}') AND TRY_CAST(p AS INTEGER) <= 256, false)),
+           ' ') AS text
+FROM {_DISTINCT_USERS}
+"""
+
+COMPOSITE_LABEL_ENCODE_SQL = f"""
+SELECT user_id,
+       CAST(CASE WHEN split = 'train' AND age BETWEEN 1 AND 10 AND gender BETWEEN 1 AND 2 THEN (gender - 1) * 10 + age - 1
+                 WHEN split = 'test' THEN -1 END AS INTEGER) AS all_label,
+       coalesce(split = 'train' AND age BETWEEN 1 AND 10 AND gender BETWEEN 1 AND 2, false) OR split = 'test' AS valid
+FROM {_DISTINCT_USERS}
+"""
+
+FIRST_ROWS_SQL = f"""
+SELECT user_id, text, age, gender, split FROM {_DISTINCT_USERS} ORDER BY user_id LIMIT 5
+"""
+
+USER_LENGTH_PROFILE_SQL = f"""
+WITH u AS (SELECT split, {_LEN} AS l FROM {_DISTINCT_USERS})
+SELECT split, count(*) AS n, avg(l) AS mean, CASE WHEN count(*) > 1 THEN stddev_samp(l) END AS std,
+       CAST(min(l) AS INTEGER) AS min, quantile_cont(l, 0.25) AS q25, quantile_cont(l, 0.5) AS median,
+       quantile_cont(l, 0.75) AS q75, CAST(max(l) AS INTEGER) AS max
+FROM u GROUP BY split
+"""
+
+LENGTH_HISTOGRAM_SQL = f"""
+WITH u AS (SELECT split, {_LEN} AS l FROM {_DISTINCT_USERS} WHERE {_LEN} <= 512)
+SELECT split, CAST(floor(l / 16) * 16 AS INTEGER) AS bin_start, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM u GROUP BY split, bin_start
+"""
+
+CLASS_DISTRIBUTION_SQL = f"""
+WITH v AS (SELECT * FROM {_DISTINCT_USERS} WHERE split = 'train' AND age BETWEEN 1 AND 10 AND gender BETWEEN 1 AND 2),
+t AS (SELECT 'age' AS target, age AS class FROM v
+      UNION ALL SELECT 'gender', gender FROM v
+      UNION ALL SELECT 'all', (gender - 1) * 10 + age - 1 FROM v),
+c AS (SELECT target, CAST(class AS INTEGER) AS class, count(*) AS n FROM t GROUP BY ALL)
+SELECT target, class, n, n / sum(n) OVER (PARTITION BY target) AS share, n / 100000.0 AS weight,
+       sum(n) OVER (PARTITION BY target) / (count(*) OVER (PARTITION BY target) * n) AS inverse,
+       CAST(row_number() OVER (PARTITION BY target ORDER BY n DESC, class) AS INTEGER) AS rank
+FROM c
+"""
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH r AS (SELECT user_id, row_number() OVER (ORDER BY user_id) - 1 AS rn, count(*) OVER () AS n
+           FROM {_DISTINCT_USERS} WHERE split = 'train')
+SELECT user_id, CASE WHEN rn < n // 5 THEN 'dev' ELSE 'train' END AS split FROM r
+"""
+
+TEST_CHUNKS_SQL = f"""
+WITH r AS (SELECT user_id, row_number() OVER (ORDER BY user_id) - 1 AS rn, count(*) OVER () AS n
+           FROM {_DISTINCT_USERS} WHERE split = 'test')
+SELECT user_id, CAST(rn // 200000 AS INTEGER) AS chunk, CAST((rn // 200000) * 200000 AS BIGINT) AS first_rank,
+       CAST(least((rn // 200000 + 1) * 200000, n) - 1 AS BIGINT) AS last_rank
+FROM r
+"""
+
+TOKEN_COUNTS_SQL = f"""
+WITH t AS (SELECT user_id, unnest(list_filter(regexp_split_to_array(coalesce(text, ''), '\\s+'), lambda x: x <> '')) AS token
+           FROM {_DISTINCT_USERS}),
+c AS (SELECT token, count(*) AS count, count(DISTINCT user_id) AS users FROM t GROUP BY token)
+SELECT token, count, users, count / sum(count) OVER () AS share FROM c
+"""
+
+DATASET_CHECKS_SQL = f"""
+WITH u AS {_DISTINCT_USERS},
+checks AS (
+  SELECT 'train_label_invalid' AS "check",
+         count(*) FILTER (WHERE split = 'train' AND NOT coalesce(age BETWEEN 1 AND 10 AND gender BETWEEN 1 AND 2, false)) AS violations FROM u
+  UNION ALL SELECT 'test_label_present', count(*) FILTER (WHERE split = 'test' AND (age IS NOT NULL OR gender IS NOT NULL)) FROM u
+  UNION ALL SELECT 'user_repeated', (SELECT count(*) FROM user_seqs) - (SELECT count(*) FROM u)
+  UNION ALL SELECT 'scores_width', count(*) FILTER (WHERE NOT coalesce(len(scores) =
+        CASE task WHEN 'age' THEN 10 WHEN 'gender' THEN 2 WHEN 'all' THEN 20 END, false)) FROM class_scores
+  UNION ALL SELECT 'scores_unmatched', count(*) FROM (SELECT DISTINCT user_id FROM class_scores
+        WHERE user_id NOT IN (SELECT user_id FROM user_seqs))
+  UNION ALL SELECT 'paraphrase_unmatched', count(*) FROM (SELECT DISTINCT doc_id FROM paraphrases
+        WHERE doc_id NOT IN (SELECT doc_id FROM review_docs))
+  UNION ALL SELECT 'emission_width', count(*) FILTER (WHERE len(scores) <> 13) FROM tag_emissions)
+SELECT "check", CAST(violations AS BIGINT) AS violations, violations = 0 AS ok FROM checks
+"""

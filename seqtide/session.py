@@ -18,11 +18,14 @@ _CKPT_KEY = "spark.checkpoint.dir"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "seqtide") -> SparkSession:
+                  app_name: str = "seqtide", checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the settings the jobs are tuned for."""
     parts = shuffle_partitions or cores
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(_CKPT_KEY, checkpoint_dir)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(parts))
         .config("spark.default.parallelism", str(parts))
@@ -57,9 +60,9 @@ def work_root(spark: SparkSession) -> str:
         if current:
             sc.setCheckpointDir(current)
     if not current:
+        # no shared folder configured (a local run): use a fresh private one
         current = tempfile.mkdtemp(prefix="seqtide-")
         sc.setCheckpointDir(current)
-        spark.conf.set(_CKPT_KEY, current)
         current = sc.getCheckpointDir() or current
     root = spark.conf.get("seqtide.work.root", None)
     if root:
