@@ -5,10 +5,10 @@ become dev, test users are cut into chunks by rank, a blank line closes a
 sentence.  ``Window.orderBy`` without ``partitionBy`` moves the whole table into
 one task, and a window per document puts a hot document into one task.
 
-``ordered_scan`` instead range-partitions on the order, pins the ranges with a
-reliable checkpoint, totals each range (one small row per range reaches the
-driver), and finishes with a window per (range, segment) plus the carried-in
-totals of the ranges before it.  Work per task is bounded by the range size,
+``ordered_scan`` instead range-partitions on the order, pins the ranges by
+writing them with their range id to the shared work folder, totals each range
+(one small row per range reaches the driver), and finishes with a window per
+(range, segment) plus the carried-in totals of the ranges before it.  Work per task is bounded by the range size,
 whatever the key skew, and only the order columns must be unique.
 """
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqtide.session import work_root
+from seqtide.session import fresh_path, work_root
 
 
 def _lit_array(values, cast: str = "long") -> Column:
@@ -46,33 +46,24 @@ def ordered_scan(
     assert order_cols[: len(segment_cols)] == segment_cols, "segments must lead the order"
     counters = dict(counters or {})
     spark = df.sparkSession
-    work_root(spark)  # the checkpoint folder must exist before checkpoint()
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     flags = {f"_f_{k}": v.cast("long") for k, v in counters.items()}
     keyed = df.withColumns(flags) if flags else df
-    ranged = (
-        keyed.repartitionByRange(nparts, *order_cols)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = materialize(
+        keyed.repartitionByRange(nparts, *order_cols).withColumn("_part", F.spark_partition_id())
     )
 
     seg_key = F.struct(*[F.col(c) for c in segment_cols]) if segment_cols else F.lit(0)
-    first_key = F.min_by(seg_key, F.struct(*[F.col(c) for c in order_cols]))
-    last_key = F.max_by(seg_key, F.struct(*[F.col(c) for c in order_cols]))
-    per_seg = ranged.groupBy("_part", *segment_cols).agg(
+    # segments are contiguous within a range, so its first and last segment are
+    # the smallest and largest segment keys; one row per range reaches the driver
+    per_seg = ranged.groupBy("_part", seg_key.alias("_seg")).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in flags]
     )
-    # one row per range: its first and last segment and the last segment's totals
     stats_rows = (
-        ranged.groupBy("_part")
-        .agg(first_key.alias("_first"), last_key.alias("_last"))
-        .join(
-            per_seg.withColumn("_seg", seg_key).drop(*segment_cols),
-            on="_part",
-        )
-        .where(F.col("_seg") == F.col("_last"))
-        .select("_part", "_first", "_last", "_n", *flags.keys())
+        per_seg.groupBy("_part")
+        .agg(F.min("_seg").alias("_first"), F.max_by(F.struct("_seg", "_n", *flags.keys()), "_seg").alias("_t"))
+        .select("_part", "_first", F.col("_t._seg").alias("_last"), "_t._n", *[f"_t.{c}" for c in flags])
         .collect()
     )
     whole = {
@@ -137,3 +128,16 @@ def global_rank(df: DataFrame, order_cols: list[str], name: str = "rn") -> DataF
 def rank_within(df: DataFrame, segment_cols: list[str], order_cols: list[str], name: str = "rn") -> DataFrame:
     """0-based position within each segment, safe for segments of any size."""
     return ordered_scan(df, segment_cols + order_cols, segment_cols=segment_cols, rank=name)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a new table in the shared work folder and read it back.
+
+    Used where one intermediate feeds several actions, so its joins and scans
+    are not recomputed, and a lost executor recovers from the saved files.
+    (A reliable ``checkpoint()`` of an unpersisted plan computes it twice.)
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, "intermediate")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -14,7 +14,7 @@ from seqtide.functions.text import fold_digits as _fold
 from seqtide.operators import tagging as tg
 from seqtide.operators.vectors import parse_vectors, vector_forms
 from seqtide.operators.vocab import broadcast_bounded, special_ids, vocab_table
-from seqtide.plans.ordering import global_rank, ordered_scan
+from seqtide.plans.ordering import global_rank, materialize, ordered_scan
 from seqtide.session import work_path
 from seqtide.sources.tables import read_table
 from seqtide.sources.tagged import read_numbered_lines, tagged_sentences
@@ -137,7 +137,7 @@ def prepare_tagging_corpus(spark: SparkSession, folder: str, out: str | None = N
     ok.where(~F.col("_ok")).select(*SENT_KEYS).write.mode("overwrite").parquet(f"{out}/quarantine")
     good = s.join(ok.where("_ok"), SENT_KEYS, "left_semi")
     conv = tg.to_iobes(tg.to_iob2(good, SENT_KEYS, "tag", "_iob2"), SENT_KEYS, "_iob2", "iobes")
-    conv = conv.select(*SENT_KEYS, "pos", "split", "token", F.col("iobes").alias("tag"))
+    conv = materialize(conv.select(*SENT_KEYS, "pos", "split", "token", F.col("iobes").alias("tag")))
     maps = _saved(spark, f"{out}/maps", lambda: char_tag_maps(conv))
     chars = maps.where(F.col("kind") == "char").select(F.col("item").alias("token"), F.col("id").alias("char_id"))
     tags = maps.where(F.col("kind") == "tag").select(F.col("item").alias("tag"), F.col("id").alias("tag_id"))
