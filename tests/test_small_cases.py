@@ -311,3 +311,26 @@ def test_tagged_sentences_rules(spark):
         (1, 0, "d", "d", False), (1, 1, "e", "O", False),
         (2, 0, "f", "S-LOC", True),
     ]
+
+
+def test_blocked_decoding_matches_whole_sentences(spark):
+    rng = np.random.default_rng(21)
+    k = 13
+    trans = rng.normal(size=(k + 1, k + 1))
+    rows = []
+    for sent, n in enumerate([3, 17, 40, 1, 9]):
+        for pos in range(n):
+            rows.append((sent, pos, rng.normal(size=k).round(3).tolist(), int(rng.integers(0, k))))
+    df = spark.createDataFrame(rows, "sent_id long, pos int, scores array<double>, gold_tag int")
+    whole = {(r["sent_id"], r["pos"]): (r["tag_id"], r["path_score"])
+             for r in tg.best_paths(df, trans, long_threshold=10 ** 9).collect()}
+    blocked = {(r["sent_id"], r["pos"]): (r["tag_id"], r["path_score"])
+               for r in tg.best_paths(df, trans, long_threshold=5, block=4).collect()}
+    assert whole.keys() == blocked.keys()
+    for key, (tag, score) in whole.items():
+        assert blocked[key][0] == tag
+        assert blocked[key][1] == pytest.approx(score)
+    lw = {r["sent_id"]: (r["gold_score"], r["log_partition"]) for r in tg.path_losses(df, trans, long_threshold=10 ** 9).collect()}
+    lb = {r["sent_id"]: (r["gold_score"], r["log_partition"]) for r in tg.path_losses(df, trans, long_threshold=5, block=4).collect()}
+    for sid, (g, z) in lw.items():
+        assert lb[sid][0] == pytest.approx(g) and lb[sid][1] == pytest.approx(z)
