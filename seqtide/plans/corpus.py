@@ -24,7 +24,7 @@ from seqtide.operators.vocab import (
     wordpiece_docs,
 )
 from seqtide.plans.ordering import global_rank, ordered_scan
-from seqtide.session import work_path
+from seqtide.session import dataset_path
 from seqtide.sources.tables import read_distinct, read_table
 
 
@@ -115,7 +115,7 @@ def prepare_review_corpus(spark: SparkSession, folder: str, profile: str = "imdb
     Labelled lines whose label is not declared are quarantined.  Writes the
     prepared examples per split and the quarantine under ``out``.
     """
-    out = out or work_path(spark, "prepare_review_corpus", profile, mode)
+    out = out or dataset_path(spark, folder, "prepare_review_corpus", profile, mode)
     d = profile_docs(spark, folder, profile)
     is_unsup = F.coalesce(F.col("label") == UNSUP, F.lit(False))
     picked = d.where(is_unsup if mode == "unlabelled" else ~is_unsup)
@@ -218,7 +218,7 @@ def worker_shards(spark: SparkSession, folder: str, workers: int = 4) -> DataFra
 def export_raw_text(spark: SparkSession, folder: str, profile: str = "amazon-2", separate: bool = False,
                     out: str | None = None) -> DataFrame:
     """Line-aligned text and label files of one profile, in doc_id order."""
-    out = out or work_path(spark, "export_raw_text", profile)
+    out = out or dataset_path(spark, folder, "export_raw_text", profile)
     d = profile_docs(spark, folder, profile)
     flat = lambda c: F.regexp_replace(c, "[\r\n]", " ")
     lines = F.concat(
@@ -247,8 +247,8 @@ def _positions(spark: SparkSession, folder: str, profile: str) -> tuple[DataFram
     return aug.corpus_positions(d), n
 
 
-def _stats_path(spark: SparkSession, profile: str) -> str:
-    return work_path(spark, "term_statistics", f"profile={profile}")
+def _stats_path(spark: SparkSession, folder: str, profile: str) -> str:
+    return dataset_path(spark, folder, "term_statistics", f"profile={profile}")
 
 
 def saved_term_statistics(spark: SparkSession, folder: str, profile: str, path: str | None = None) -> DataFrame:
@@ -258,7 +258,7 @@ def saved_term_statistics(spark: SparkSession, folder: str, profile: str, path:
     the writer creates after every file is in place; an interrupted save is
     overwritten by the next run.
     """
-    path = path or _stats_path(spark, profile)
+    path = path or _stats_path(spark, folder, profile)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
@@ -384,7 +384,7 @@ def build_supervised_shards(spark: SparkSession, folder: str, profile: str = "am
                             L: int = 128, max_records: int = 4096, out: str | None = None,
                             seed: int = 17) -> DataFrame:
     """Balanced labelled subset, encoded to length L, written as shuffled capped shards."""
-    out = out or work_path(spark, "build_supervised_shards", profile)
+    out = out or dataset_path(spark, folder, "build_supervised_shards", profile)
     subset = balanced_label_subset(spark, folder, profile, size)
     d = profile_docs(spark, folder, profile).join(subset.select("doc_id", "order"), "doc_id")
     vocab = text_vocab(spark, folder)
@@ -409,7 +409,7 @@ def build_augmented_pairs(spark: SparkSession, folder: str, temperature: float =
                           report: dict | None = None) -> DataFrame:
     """Encode each unlabelled document with its paraphrased copies, written by policy and copy."""
     policy = f"bt-{temperature}"
-    out = out or work_path(spark, "build_augmented_pairs", policy)
+    out = out or dataset_path(spark, folder, "build_augmented_pairs", policy)
     d = docs(spark, folder).where(F.col("label") == UNSUP)
     para = read_distinct(spark, folder, "paraphrases")
     vocab = text_vocab(spark, folder)
@@ -456,7 +456,7 @@ def worker_shards_of(d: DataFrame, workers: int) -> DataFrame:
 def write_shuffled_shards(spark: SparkSession, folder: str, max_records: int = 4096, out: str | None = None,
                           seed: int = 19) -> DataFrame:
     """Write paraphrase records in keyed random order into capped files per policy and copy."""
-    out = out or work_path(spark, "write_shuffled_shards")
+    out = out or dataset_path(spark, folder, "write_shuffled_shards")
     para = read_distinct(spark, folder, "paraphrases")
     rec = para.withColumn("aug_op", F.concat(F.lit("bt-"), F.format_number("temperature", 1)))
     rec = rec.withColumn("_u", uniform(seed, "shuffle", F.col("doc_id"), F.col("field"), F.col("temperature"), F.col("copy")))

@@ -16,7 +16,7 @@ from seqtide.functions.labels import composite_age, composite_gender, valid_trai
 from seqtide.functions.scores import first_argmax, has_nan, log_softmax, positive_flags, softmax
 from seqtide.plans.ordering import global_rank, ordered_scan
 from seqtide.plans.users import dev_train_users
-from seqtide.session import work_path
+from seqtide.session import dataset_path
 from seqtide.sources.delimited import write_csv
 from seqtide.sources.tables import read_distinct, read_table
 
@@ -87,7 +87,7 @@ def decisions(s: DataFrame) -> DataFrame:
 
 def decide_user_classes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Age and gender decisions per user and model; one headed submission file per model."""
-    out = out or work_path(spark, "decide_user_classes")
+    out = out or dataset_path(spark, folder, "decide_user_classes")
     d = decisions(scores(spark, folder))
     d.write.mode("overwrite").partitionBy("model").parquet(f"{out}/decisions")
     back = spark.read.parquet(f"{out}/decisions")

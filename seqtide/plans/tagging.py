@@ -15,7 +15,7 @@ from seqtide.operators import tagging as tg
 from seqtide.operators.vectors import parse_vectors, vector_forms
 from seqtide.operators.vocab import broadcast_bounded, special_ids, vocab_table
 from seqtide.plans.ordering import global_rank, materialize, ordered_scan
-from seqtide.session import work_path
+from seqtide.session import dataset_path
 from seqtide.sources.tables import read_table
 from seqtide.sources.tagged import read_numbered_lines, tagged_sentences
 
@@ -71,7 +71,7 @@ def _saved(spark: SparkSession, path: str, build) -> DataFrame:
 
 
 def char_tag_vocabularies(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    out = out or work_path(spark, "char_tag_vocabularies")
+    out = out or dataset_path(spark, folder, "char_tag_vocabularies")
     return _saved(spark, out, lambda: char_tag_maps(valid_sentences(spark, folder)))
 
 
@@ -131,7 +131,7 @@ def prepare_tagging_corpus(spark: SparkSession, folder: str, out: str | None = N
     Writes the character and tag maps (reused when already saved), the
     encoded sentences per split, and the quarantined invalid sentences.
     """
-    out = out or work_path(spark, "prepare_tagging_corpus")
+    out = out or dataset_path(spark, folder, "prepare_tagging_corpus")
     s = sentences(spark, folder)
     ok = s.groupBy(*SENT_KEYS).agg(F.bool_and(F.col("valid") & tg.valid_iob_tag(F.col("tag"))).alias("_ok"))
     ok.where(~F.col("_ok")).select(*SENT_KEYS).write.mode("overwrite").parquet(f"{out}/quarantine")

@@ -18,7 +18,7 @@ from seqtide.operators.encode import layout
 from seqtide.operators.vocab import broadcast_bounded, lookup_ids, special_ids, vocab_table
 from seqtide.plans.ordering import global_rank
 from seqtide.plans.users import users
-from seqtide.session import work_path
+from seqtide.session import dataset_path
 from seqtide.sources.tables import read_table
 
 # Terms as the reference vectorizer sees them: runs of 2+ letters, digits or underscores.
@@ -87,7 +87,7 @@ def prune_sequences(d: DataFrame, min_df: int, max_df: float) -> tuple[DataFrame
 def prune_user_sequences(spark: SparkSession, folder: str, min_df: int = 256, max_df: float = 0.9,
                          out: str | None = None) -> DataFrame:
     """Prune train and test sequences to a frequency-bounded vocabulary; reuse a save with the same parameters."""
-    base = out or work_path(spark, "prune_user_sequences")
+    base = out or dataset_path(spark, folder, "prune_user_sequences")
     path = f"{base}/min_df={min_df}/max_df={max_df}"
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -132,7 +132,7 @@ def encodable_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_user_sequences(spark: SparkSession, folder: str, L: int = 256, out: str | None = None) -> DataFrame:
     """Fixed-length ad-token ids with mask, segment ids and labels; written for training and scoring."""
-    out = out or work_path(spark, "encode_user_sequences")
+    out = out or dataset_path(spark, folder, "encode_user_sequences")
     vocab = vocab_table(read_table(spark, folder, "vocab_lines"), "ads")
     ids = special_ids(vocab)
     u = encodable_users(spark, folder).select(

@@ -27,7 +27,7 @@ from seqtide.operators.sequences import (
     truncate,
 )
 from seqtide.plans.ordering import global_rank, ordered_scan
-from seqtide.session import work_path
+from seqtide.session import dataset_path
 from seqtide.sources.delimited import USER_CSV_SCHEMA, read_csv, write_csv
 from seqtide.sources.tables import read_distinct, read_table
 
@@ -237,7 +237,7 @@ def prepare_user_sequences(spark: SparkSession, folder: str, out: str | None = N
     (headed CSV; test also by ``chunk``), and ``quarantine`` (invalid train
     rows with a reason).  A rerun replaces earlier outputs.
     """
-    out = out or work_path(spark, "prepare_user_sequences")
+    out = out or dataset_path(spark, folder, "prepare_user_sequences")
     raw = users(spark, folder)
     checked = raw.withColumn("reason", invalid_reason())
     quarantine = checked.where(F.col("reason").isNotNull())
@@ -269,7 +269,7 @@ def prepare_user_sequences(spark: SparkSession, folder: str, out: str | None = N
 
 def write_headed_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write one headed CSV folder per split and read the rows back exactly."""
-    out = out or work_path(spark, "write_headed_csv")
+    out = out or dataset_path(spark, folder, "write_headed_csv")
     df = read_table(spark, folder, "user_seqs")
     write_csv(df.select(*USER_COLS), out, ["split"])
     return read_csv(spark, out, USER_CSV_SCHEMA, basePath=out).select(*USER_COLS)

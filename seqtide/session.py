@@ -94,3 +94,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared folder, for one run's output."""
     return os.path.join(work_root(spark), *parts, uuid.uuid4().hex[:12])
+
+
+def dataset_path(spark: SparkSession, folder: str, *parts: str) -> str:
+    """A path under the shared folder for outputs derived from the tables in ``folder``.
+
+    Saves that are reused on rerun (statistics, vocabulary maps, models,
+    stream checkpoints) live here, keyed by the input folder, so one session
+    working on two table folders never reuses the other folder's results.
+    """
+    import hashlib
+
+    norm = os.path.abspath(folder.rstrip("/")) if "://" not in folder else folder.rstrip("/")
+    key = f"{os.path.basename(norm)}-{hashlib.sha1(norm.encode('utf-8')).hexdigest()[:10]}"
+    return work_path(spark, "by-input", key, *parts)

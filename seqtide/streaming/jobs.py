@@ -20,7 +20,7 @@ from seqtide.functions import text as tx
 from seqtide.functions.labels import composite_age, composite_gender, composite_encode
 from seqtide.functions.scores import first_argmax
 from seqtide.operators.sequences import invalid_reason, sequence_len
-from seqtide.session import work_path
+from seqtide.session import dataset_path
 from seqtide.sources.tables import SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -74,7 +74,7 @@ def prepare_user_stream(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def stream_prepare_user_sequences(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    out = out or work_path(spark, "stream_prepare_user_sequences")
+    out = out or dataset_path(spark, folder, "stream_prepare_user_sequences")
     _use_rocksdb(spark)
     passing, quarantine = prepare_user_stream(table_stream(spark, folder, "user_seqs"))
     _run([
@@ -91,8 +91,8 @@ def stream_score_users(spark: SparkSession, folder: str, model_path: str | None
     """Score test users as they arrive with a saved joint model; one row per user."""
     from seqtide.plans import models
 
-    model_path = model_path or work_path(spark, "models", "joint")
-    out = out or work_path(spark, "stream_score_users")
+    model_path = model_path or dataset_path(spark, folder, "models", "joint")
+    out = out or dataset_path(spark, folder, "stream_score_users")
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     marker = jvm.org.apache.hadoop.fs.Path(f"{model_path}/model/metadata")
@@ -114,7 +114,7 @@ def stream_score_users(spark: SparkSession, folder: str, model_path: str | None
 
 def stream_clean_reviews(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Clean markup from corpus lines as they arrive; labelled and unlabelled go to separate tables."""
-    out = out or work_path(spark, "stream_clean_reviews")
+    out = out or dataset_path(spark, folder, "stream_clean_reviews")
     docs = table_stream(spark, folder, "review_docs")
     unsup = F.coalesce(F.col("label") == "unsup", F.lit(False))
     short = (F.col("profile") == "imdb") & unsup & (F.length(tx.nz("text")) < 500)
@@ -134,7 +134,7 @@ def stream_clean_reviews(spark: SparkSession, folder: str, out: str | None = Non
 
 def stream_decide_user_classes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Per (user, model, task) decisions from streamed score rows; repeated deliveries merge."""
-    out = out or work_path(spark, "stream_decide_user_classes")
+    out = out or dataset_path(spark, folder, "stream_decide_user_classes")
     _use_rocksdb(spark)
     s = table_stream(spark, folder, "class_scores").dropDuplicates(["user_id", "model", "task"])
     k = first_argmax("scores")
