@@ -199,8 +199,9 @@ def balanced_label_subset(spark: SparkSession, folder: str, profile: str = "amaz
         raise ValueError(f"labels {short} have fewer than {per} train rows")
     w = Window.partitionBy("label").orderBy("line_no", "doc_id")
     lid = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("label")).cast("int") - 1
-    ranked = d.withColumn("_r", F.row_number().over(w) - 1).where(F.col("_r") < per)
-    return ranked.select("doc_id", "label", (F.col("_r") * k + lid).cast("int").alias("order"))
+    # a filter on row_number itself lets each task keep only its first rows per label
+    ranked = d.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= per)
+    return ranked.select("doc_id", "label", ((F.col("_rn") - 1) * k + lid).cast("int").alias("order"))
 
 
 def worker_shards(spark: SparkSession, folder: str, workers: int = 4) -> DataFrame:

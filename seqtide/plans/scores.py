@@ -390,3 +390,52 @@ SELECT run_id, step, score, best_before, coalesce(score > best_before, false) AS
        coalesce(step = min(CASE WHEN score = mx THEN step END) OVER (PARTITION BY run_id), false) AS is_best
 FROM b
 """
+
+CROSS_ENTROPY_REPORT_SQL = f"""
+WITH r AS (SELECT s.model, s.task, s.scores, CASE WHEN s.task = 'age' THEN l.a ELSE l.g END AS y
+           FROM {_CLEAN} s JOIN {_LABELLED} l USING (user_id)
+           WHERE s.kind = 'logit' AND s.task IN ('age', 'gender')),
+m AS (SELECT *, list_max(scores) AS mx FROM r),
+p AS (SELECT model, task,
+             list_sum(list_transform(scores, lambda z, i: greatest(z, 0) - z * CASE WHEN i - 1 = y THEN 1 ELSE 0 END
+                                                          + ln(1 + exp(-abs(z))))) AS sig,
+             -(scores[y + 1] - mx - ln(list_sum(list_transform(scores, lambda z: exp(z - mx))))) AS soft
+      FROM m),
+per AS (SELECT model, task, count(*) AS n, avg(sig) AS sigmoid_loss, avg(soft) AS softmax_loss FROM p GROUP BY ALL)
+SELECT model, task, n, sigmoid_loss, softmax_loss FROM per
+UNION ALL
+SELECT model, 'combined', CAST(NULL AS BIGINT),
+       CAST(sum(CASE WHEN task = 'age' THEN 0.85 ELSE 0.15 END * sigmoid_loss) AS DOUBLE),
+       CAST(sum(CASE WHEN task = 'age' THEN 0.85 ELSE 0.15 END * softmax_loss) AS DOUBLE)
+FROM per GROUP BY model HAVING count(*) = 2
+"""
+
+_PAIRS_KL = f"""
+s AS (SELECT * FROM {_CLEAN} WHERE task = 'age'),
+p AS (SELECT a.user_id, a.scores AS z, b.scores AS q FROM s a JOIN s b USING (user_id)
+      WHERE a.model = 'joint-13000' AND b.model = 'joint-18750'),
+t AS (SELECT *, list_max(z) AS mz, list_max(list_transform(z, lambda x: x / 0.85)) AS mt,
+             list_transform(q, lambda x: greatest(x, 1e-6)) AS fq FROM p),
+u AS (SELECT *, list_sum(fq) AS sq, ln(list_sum(list_transform(z, lambda x: exp(x / 0.85 - mt)))) AS lset,
+             list_sum(list_transform(z, lambda x: exp(x - mz))) AS se FROM t),
+w AS (SELECT CASE WHEN 1.0 / se > 0.8 THEN 1.0 ELSE 0.0 END AS mask,
+             list_sum(list_transform(z, lambda x, i: exp(x / 0.85 - mt - lset)
+                                        * ((x / 0.85 - mt - lset) - ln(fq[i] / sq)))) AS kl FROM u)
+"""
+
+CONSISTENCY_LOSS_REPORT_SQL = f"""
+WITH {_PAIRS_KL}
+SELECT count(*) AS n, coalesce(avg(mask), 0.0) AS confident, coalesce(avg(kl * mask), 0.0) AS kl_mean FROM w
+"""
+
+SEMI_SUPERVISED_TOTAL_LOSS_SQL = f"""
+WITH {_PAIRS_KL},
+r AS (SELECT c.scores, l.a AS y FROM {_CLEAN} c JOIN {_LABELLED} l USING (user_id)
+      WHERE c.kind = 'logit' AND c.task = 'age' AND c.model = 'joint-13000'),
+pr AS (SELECT exp(scores[y + 1] - list_max(scores))
+              / list_sum(list_transform(scores, lambda x: exp(x - list_max(scores)))) AS p FROM r),
+sup AS (SELECT CAST(coalesce(sum(-ln(p)) FILTER (WHERE p <= 1.0), 0) AS DOUBLE)
+               / greatest(count(*) FILTER (WHERE p <= 1.0), 1) AS sup FROM pr),
+uns AS (SELECT coalesce(avg(kl * mask), 0.0) AS unsup FROM w)
+SELECT sup, unsup, sup + unsup AS total FROM sup, uns
+"""
