@@ -34,13 +34,22 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 8) -> DataFrame:
-    """A file stream over the parquet files of one table in ``folder``."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(folder)
-    )
+    """A file stream over one table in ``folder``: ``name.parquet`` as a folder of
+    part files (new files are picked up as they land), or as a single file."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(conf)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+
+
+def _read_sink(spark: SparkSession, path: str, stream: DataFrame) -> DataFrame:
+    """Committed rows of a file sink (an empty sink reads as no rows)."""
+    return spark.read.schema(stream.schema).parquet(path)
 
 
 def _sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
@@ -81,7 +90,7 @@ def stream_prepare_user_sequences(spark: SparkSession, folder: str, out: str | N
         _sink(passing, f"{out}/passing", f"{out}/_checkpoints/passing"),
         _sink(quarantine, f"{out}/quarantine", f"{out}/_checkpoints/quarantine"),
     ])
-    return spark.read.parquet(f"{out}/passing").select("user_id", "split", "text", "sequence_len", "all_label")
+    return _read_sink(spark, f"{out}/passing", passing).select("user_id", "split", "text", "sequence_len", "all_label")
 
 
 # ----------------------------------------------------------------- scoring
@@ -106,7 +115,7 @@ def stream_score_users(spark: SparkSession, folder: str, model_path: str | None
     )
     scored = models._joint_outputs(model.transform(test))
     _run([_sink(scored, f"{out}/decisions", f"{out}/_checkpoints/decisions")])
-    return spark.read.parquet(f"{out}/decisions").select(
+    return _read_sink(spark, f"{out}/decisions", scored).select(
         "user_id", "predicted_age", "predicted_gender", "age_probs", "gender_probs")
 
 
@@ -126,8 +135,8 @@ def stream_clean_reviews(spark: SparkSession, folder: str, out: str | None = Non
         _sink(cleaned.where(F.col("kind") == "unlabelled"), f"{out}/unlabelled", f"{out}/_checkpoints/unlabelled"),
     ])
     cols = ["doc_id", "profile", "kind", "label", "cleaned"]
-    return spark.read.parquet(f"{out}/labelled").select(*cols).unionByName(
-        spark.read.parquet(f"{out}/unlabelled").select(*cols))
+    return _read_sink(spark, f"{out}/labelled", cleaned).select(*cols).unionByName(
+        _read_sink(spark, f"{out}/unlabelled", cleaned).select(*cols))
 
 
 # ---------------------------------------------------------------- decisions
@@ -144,4 +153,4 @@ def stream_decide_user_classes(spark: SparkSession, folder: str, out: str | None
         F.when(F.col("task") == "gender", k).when(F.col("task") == "all", composite_gender(k - 1)).cast("int").alias("gender"),
     )
     _run([_sink(dec, f"{out}/decisions", f"{out}/_checkpoints/decisions")])
-    return spark.read.parquet(f"{out}/decisions").select("user_id", "model", "task", "predicted", "age", "gender")
+    return _read_sink(spark, f"{out}/decisions", dec).select("user_id", "model", "task", "predicted", "age", "gender")
