@@ -15,10 +15,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqtide.functions.draws import uniform
 from seqtide.functions.text import with_words
 from seqtide.plans.ordering import global_rank, ordered_scan
-from seqtide.operators.vocab import broadcast_bounded
 
 FIELDS = [("text_a", "text"), ("text_b", "title")]
 
@@ -106,7 +104,7 @@ def weighted_draw(draws: DataFrame, weights: DataFrame, u_col: str, out: str,
         F.floor(F.col("lo") / width).cast("long"), F.floor((F.col("hi") - 1) / width).cast("long"))))
     x = F.least(F.floor(F.col(u_col) * F.lit(total)).cast("long"), F.lit(total - 1))
     keyed = draws.withColumn("_x", x).withColumn("_b", F.floor(F.col("_x") / width).cast("long"))
-    joined = keyed.join(broadcast_bounded(spans), "_b", "left")
+    joined = keyed.join(spans, "_b", "left")
     hit = (F.col("_x") >= F.col("lo")) & (F.col("_x") < F.col("hi"))
     return joined.where(hit).drop("_b", "_x", "lo", "hi")
 

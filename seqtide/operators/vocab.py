@@ -20,7 +20,13 @@ SPECIAL_TOKENS = ["[CLS]", "[SEP]", "[UNK]"]
 
 
 def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows."""
+    """Broadcast ``df`` when it has at most ``max_rows`` rows.
+
+    For fixed input tables (vocabularies, vector files, dictionaries), whose
+    count is a cheap scan.  Tables derived by aggregation are joined plainly:
+    adaptive execution measures their shuffle output and switches to a
+    broadcast join only when it is small.
+    """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -154,7 +154,7 @@ def prepare_tagging_corpus(spark: SparkSession, folder: str, out: str | None = N
 def rewrite_phrases(spark: SparkSession, folder: str) -> DataFrame:
     pairs_df = read_table(spark, folder, "rewrite_pairs")
     latest = pairs_df.groupBy("source").agg(F.max_by("target", "entry_no").alias("target"))
-    if latest.count() > 5_000_000:
+    if latest.count() > 1_000_000:
         raise ValueError("phrase dictionary too large to ship to every task")
     pairs = {r["source"]: r["target"] for r in latest.collect()}
     s = valid_sentences(spark, folder)

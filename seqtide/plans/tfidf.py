@@ -15,7 +15,7 @@ from seqtide.functions.labels import composite_encode, valid_train_label
 from seqtide.functions.text import PUNCT_CLASS, PY_WS, nz, single_space_pieces, ws_tokens
 from seqtide.operators.sequences import DAY_SEPARATOR, remove_stop_tokens, truncate
 from seqtide.operators.encode import layout
-from seqtide.operators.vocab import broadcast_bounded, lookup_ids, special_ids, vocab_table
+from seqtide.operators.vocab import lookup_ids, special_ids, vocab_table
 from seqtide.plans.ordering import global_rank
 from seqtide.plans.users import users
 from seqtide.session import dataset_path
@@ -53,7 +53,7 @@ def tfidf(docs: DataFrame, key: str, text: str, min_df: int, max_df: float) -> D
     kept = bounded(dfs, n, min_df, max_df)
     counts = docs.select(key, F.explode(terms(F.col(text))).alias("term")).groupBy(key, "term").agg(
         F.count(F.lit(1)).alias("c"))
-    j = counts.join(broadcast_bounded(kept), "term")
+    j = counts.join(kept, "term")
     raw = F.col("c") * (F.log(F.lit(1.0 + n) / (1.0 + F.col("df"))) + 1.0)
     j = j.withColumn("_raw", raw)
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(key)))
@@ -77,7 +77,7 @@ def prune_sequences(d: DataFrame, min_df: int, max_df: float) -> tuple[DataFrame
     keep_set = kept.select(F.col("term").alias("_p")).unionByName(
         d.sparkSession.createDataFrame([(DAY_SEPARATOR,)], "_p string")).distinct().withColumn("_k", F.lit(True))
     pieces = cleaned.select("user_id", "split", F.posexplode_outer(single_space_pieces("text")).alias("_i", "_p"))
-    marked = pieces.join(broadcast_bounded(keep_set), "_p", "left")
+    marked = pieces.join(keep_set, "_p", "left")
     regrouped = marked.groupBy("user_id", "split").agg(
         F.array_sort(F.collect_list(F.when(F.col("_k"), F.struct("_i", "_p")))).alias("_kept"))
     out = regrouped.select("user_id", "split", F.array_join(F.transform("_kept", lambda x: x["_p"]), " ").alias("text"))
