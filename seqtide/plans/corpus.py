@@ -559,6 +559,21 @@ def read_corpus_files(spark: SparkSession, root: str, profiles: list[str] | None
     return result
 
 
+def read_document_folders(spark: SparkSession, root: str, splits: list[str] | None = None) -> DataFrame:
+    """Documents stored one single-line file each under ``root/<split>/<label>/<name>``.
+
+    Returns (split, label, id, content) with id the file name; missing split or
+    label folders simply contribute nothing.
+    """
+    pattern = f"{root}/{{{','.join(splits)}}}/*/*" if splits else f"{root}/*/*/*"
+    files = spark.read.text(pattern).select(
+        F.col("value").alias("content"), F.col("_metadata.file_path").alias("_p"))
+    return files.select(
+        F.regexp_extract("_p", r"/([^/]+)/[^/]+/[^/]+$", 1).alias("split"),
+        F.regexp_extract("_p", r"/([^/]+)/[^/]+$", 1).alias("label"),
+        F.regexp_extract("_p", r"/([^/]+)$", 1).alias("id"), "content")
+
+
 def manifest_selection(spark: SparkSession, root: str, manifest: DataFrame, strict: bool = False,
                        report: dict | None = None) -> DataFrame:
     """Documents named in ``manifest (position, id)`` from ``root/<split>/<label>/<id>`` files.
@@ -566,11 +581,7 @@ def manifest_selection(spark: SparkSession, root: str, manifest: DataFrame, stri
     Missing label folders are simply absent from the listing; names without a
     file are reported, and fail the job when ``strict``.
     """
-    files = spark.read.text(f"{root}/*/*/*").select(
-        F.col("value").alias("content"), F.col("_metadata.file_path").alias("_p"))
-    files = files.select(
-        F.regexp_extract("_p", r"/([^/]+)$", 1).alias("id"),
-        F.regexp_extract("_p", r"/([^/]+)/[^/]+$", 1).alias("label"), "content")
+    files = read_document_folders(spark, root).select("id", "label", "content")
     missing = manifest.join(files.select("id"), "id", "left_anti")
     n_missing = missing.count()
     if report is not None:

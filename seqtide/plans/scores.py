@@ -272,6 +272,18 @@ def checkpoint_history(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("step") == F.col("_best_step"), F.lit(False)).alias("is_best"))
 
 
+def checkpoint_loss_blocks(spark: SparkSession, folder: str, block: int = 5000) -> DataFrame:
+    """Mean training loss per run and block of ``block`` steps (NaN losses left out).
+
+    ``block_start`` is the first step of the block; ``n`` counts the logged
+    evaluations with a finite loss.
+    """
+    log = read_distinct(spark, folder, "checkpoints").where(~F.isnan("loss"))
+    start = (F.floor(F.col("step") / block) * block).cast("long")
+    return log.groupBy("run_id", start.alias("block_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("loss").alias("mean_loss"))
+
+
 # ------------------------------------------------------- outside prediction files
 
 def align_predictions_to_users(predictions: DataFrame, input_order: DataFrame, order_cols: list[str]) -> DataFrame:
@@ -379,6 +391,11 @@ SELECT model, count(*) AS n, count(*) FILTER (WHERE p <= 0.55) AS kept,
 FROM p GROUP BY model
 """
 
+CHECKPOINT_LOSS_BLOCKS_SQL = """
+SELECT run_id, CAST(floor(step / 5000) * 5000 AS BIGINT) AS block_start, count(*) AS n, avg(loss) AS mean_loss
+FROM (SELECT DISTINCT * FROM checkpoints) WHERE isfinite(loss) GROUP BY ALL
+"""
+
 CHECKPOINT_HISTORY_SQL = """
 WITH l AS (SELECT DISTINCT * FROM checkpoints),
 s AS (SELECT run_id, step, age_acc + gender_acc AS score FROM l),

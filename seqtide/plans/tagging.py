@@ -291,13 +291,27 @@ def _f1_table(gold: DataFrame, pred: DataFrame, keys: list[str]) -> DataFrame:
                     r.cast("double").alias("recall"), f.cast("double").alias("f1"))
 
 
-def chunk_f1_report(spark: SparkSession, folder: str) -> DataFrame:
+def raw_chunks(df: DataFrame, tag: str, outside: str = "O") -> DataFrame:
+    """Raw scoring mode: every token not tagged ``outside`` is a one-token chunk of its type."""
+    return df.where(F.col(tag) != outside).select(
+        "sent_id", F.col("pos").alias("start"), (F.col("pos") + 1).alias("end"),
+        F.when(F.instr(tag, "-") > 0, F.regexp_extract(tag, r"^[^-]*-(.*)$", 1)).otherwise(F.col(tag)).alias("type"))
+
+
+def chunk_f1_report(spark: SparkSession, folder: str, raw: bool = False, outside: str = "O") -> DataFrame:
+    """Exact-match chunk precision, recall and F1 per type and overall, with token accuracy.
+
+    ``raw`` scores every non-``outside`` token as a chunk of its own.
+    """
     g = gold_sentences(spark, folder).withColumns({
         "gold": _name(F.col("gold_tag")),
         "pred": _name(first_argmax("scores") - 1),
     })
-    gold = tg.chunk_spans(g, ["sent_id"], "gold")
-    pred = tg.chunk_spans(g, ["sent_id"], "pred")
+    if raw:
+        gold, pred = raw_chunks(g, "gold", outside), raw_chunks(g, "pred", outside)
+    else:
+        gold = tg.chunk_spans(g, ["sent_id"], "gold")
+        pred = tg.chunk_spans(g, ["sent_id"], "pred")
     acc = g.agg(F.avg((F.col("gold") == F.col("pred")).cast("double")).alias("accuracy")).first()[0]
     table = _f1_table(gold, pred, ["sent_id"])
     return table.withColumn("accuracy", F.when(F.col("type") == "ALL", F.lit(acc)).cast("double"))

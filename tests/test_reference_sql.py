@@ -41,6 +41,7 @@ CASES = {
     "focal_loss_report": (scores.focal_loss_report, scores.FOCAL_LOSS_REPORT_SQL),
     "confidence_mask_report": (scores.confidence_mask_report, scores.CONFIDENCE_MASK_REPORT_SQL),
     "checkpoint_history": (scores.checkpoint_history, scores.CHECKPOINT_HISTORY_SQL),
+    "checkpoint_loss_blocks": (scores.checkpoint_loss_blocks, scores.CHECKPOINT_LOSS_BLOCKS_SQL),
     "cross_entropy_report": (scores.cross_entropy_report, scores.CROSS_ENTROPY_REPORT_SQL),
     "consistency_loss_report": (scores.consistency_loss_report, scores.CONSISTENCY_LOSS_REPORT_SQL),
     "semi_supervised_total_loss": (scores.semi_supervised_total_loss, scores.SEMI_SUPERVISED_TOTAL_LOSS_SQL),
