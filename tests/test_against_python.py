@@ -187,3 +187,128 @@ def test_tagged_sentences_match_python_reader(spark):
     got = {(r["doc_id"], r["sent"], r["pos"]): (r["token"], r["tag"], r["valid"])
            for r in tagging.sentences(spark, odd).collect()}
     assert got == exp
+
+
+def test_term_statistics_match_python(spark, folder):
+    import math
+    docs = [r for r in read_table(spark, folder, "review_docs").where("profile = 'amazon-2'").collect()]
+    n = len(docs)
+    words = {r["doc_id"]: py_words(r["text"]) + py_words(r["title"]) for r in docs}
+    df = {}
+    for ws in words.values():
+        for w in set(ws):
+            df[w] = df.get(w, 0) + 1
+    mass = {}
+    for ws in words.values():
+        for w in set(ws):
+            mass[w] = mass.get(w, 0.0) + ws.count(w) / len(ws) * math.log(n / df[w])
+    got = {r["token"]: r for r in corpus.corpus_term_statistics(spark, folder, "amazon-2").collect()}
+    assert set(got) == set(df)
+    for w, r in got.items():
+        assert r["df"] == df[w]
+        assert r["idf"] == pytest.approx(math.log(n / df[w]))
+        assert r["mass"] == pytest.approx(mass[w], abs=1e-9)
+    seen, order = set(), []
+    for doc_id in sorted(words):
+        for w in words[doc_id]:
+            if w not in seen:
+                seen.add(w)
+                order.append(w)
+    ids = {r["token"]: r["id"] for r in corpus.first_seen_vocabulary(spark, folder, "amazon-2").collect()}
+    assert ids == {w: i for i, w in enumerate(order)}
+
+
+def test_char_tag_maps_match_python(spark):
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    odd = os.path.join(root, "odd")
+    s = [r for r in tagging.valid_sentences(spark, odd).where("split = 'train'").collect()]
+    chars, tags = {}, {}
+    for r in s:
+        chars[r["token"]] = chars.get(r["token"], 0) + 1
+        tags[r["tag"]] = tags.get(r["tag"], 0) + 1
+
+    def ranked(counts, first):
+        return {k: i + first for i, (k, _) in enumerate(sorted(counts.items(), key=lambda kv: (-kv[1], kv[0])))}
+
+    exp_chars = {"<PAD>": 0, "<UNK>": 1, **ranked(chars, 2)}
+    got = tagging.char_tag_maps(tagging.valid_sentences(spark, odd)).collect()
+    assert {r["item"]: r["id"] for r in got if r["kind"] == "char"} == exp_chars
+    assert {r["item"]: r["id"] for r in got if r["kind"] == "tag"} == ranked(tags, 0)
+
+
+def test_weight_search_matches_numpy(spark, folder):
+    import numpy as np
+    from seqtide.plans import scores, users
+
+    dev = users.dev_train_users(spark, folder).where("role = 'dev'").select("user_id", "age").collect()
+    label = {r["user_id"]: r["age"] - 1 for r in dev}
+    rows = scores.clean_scores(spark, folder).where("model = 'joint-18750' and task = 'age'").collect()
+    data = [(np.array(r["scores"]), label[r["user_id"]]) for r in rows if r["user_id"] in label]
+    p = np.stack([d[0] for d in data])
+    y = np.array([d[1] for d in data])
+
+    def correct(w):
+        return int((np.argmax(p * w, axis=1) == y).sum())
+
+    w = np.ones(10)
+    best, rounds = correct(w), 0
+    while True:
+        rounds += 1
+        gained = False
+        for c in range(10):
+            for v in [round(k * 0.01, 2) for k in range(200)]:
+                t = w.copy()
+                t[c] = v
+                k = correct(t)
+                if k > best:
+                    best, w, gained = k, t, True
+        if not gained:
+            break
+    got = scores.class_weight_search(spark, folder).orderBy("class").collect()
+    assert [r["weight"] for r in got] == pytest.approx(list(w))
+    assert got[0]["rounds"] == rounds
+    assert got[0]["accuracy"] == pytest.approx(best / len(y))
+
+
+def test_prepare_user_sequences_matches_python(spark, folder):
+    from seqtide.plans import users
+
+    raw = {r["user_id"]: r for r in read_table(spark, folder, "user_seqs").collect()}
+    valid_train = sorted(u for u, r in raw.items() if r["split"] == "train" and r["age"] is not None
+                         and r["gender"] is not None and 1 <= r["age"] <= 10 and 1 <= r["gender"] <= 2)
+    tests = sorted(u for u, r in raw.items() if r["split"] == "test")
+    cut = len(valid_train) // 5
+    got = {r["user_id"]: r for r in users.prepare_user_sequences(spark, folder).collect()}
+    assert set(got) == set(valid_train) | set(tests)
+    for i, u in enumerate(valid_train):
+        r, src = got[u], raw[u]
+        assert r["split"] == ("dev" if i < cut else "train")
+        assert r["all_label"] == (src["gender"] - 1) * 10 + src["age"] - 1
+        assert r["sequence_len"] == len((src["text"] or "").split(" "))
+        assert r["chunk"] is None
+    for i, u in enumerate(tests):
+        assert got[u]["chunk"] == i // 200000 and got[u]["all_label"] == -1
+
+
+def test_approximate_answers_within_bounds(spark, folder):
+    from seqtide.plans import users
+
+    rows = {r["user_id"]: r for r in read_table(spark, folder, "user_seqs").collect()}
+    by_split = {}
+    for r in rows.values():
+        by_split.setdefault(r["split"], []).append(len((r["text"] or "").split(" ")))
+    for r in users.approx_length_quantiles(spark, folder).collect():
+        lens = sorted(by_split[r["split"]])
+        n = len(lens)
+        assert r["n"] == n and r["value"] in lens
+        ranks = [i for i, x in enumerate(lens) if x == r["value"]]
+        assert min(abs(i - r["p"] * n) for i in ranks) <= 0.01 * n + 1
+    exact = {}
+    for r in read_table(spark, folder, "user_seqs").collect():
+        for t in (r["text"] or "").split():
+            exact.setdefault(r["split"], set()).add(t)
+            exact.setdefault("all", set()).add(t)
+    for r in users.approx_distinct_tokens(spark, folder).collect():
+        assert abs(r["distinct_est"] - len(exact[r["split"]])) <= 0.03 * len(exact[r["split"]])
