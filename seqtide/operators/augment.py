@@ -2,8 +2,9 @@
 
 Documents are in long form ``(doc_id, field, pos, token)``.  Statistics are
 two-level aggregates (per document, then per word) with map-side combining;
-per-document maxima and sums are groupBy aggregates joined back on the
-document key.  Random replacement uses keyed draws (``functions.draws``), so
+per-document counts, lengths, maxima and sums are windows keyed by the
+document, sharing one shuffle (a document is a single record, so a window
+group never exceeds one text).  Random replacement uses keyed draws (``functions.draws``), so
 reruns reproduce the same rows under any partitioning, and weighted draws use
 a bucketed equi-join instead of a range (nested-loop) join.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqtide.functions.text import with_words
@@ -25,28 +26,37 @@ def corpus_positions(docs: DataFrame) -> DataFrame:
     """(doc_id, field, field_ord, fpos, pos, token): words of text then title.
 
     ``pos`` numbers a document's words over both fields; ``fpos`` within a field.
+    Both fields are tokenized in the document's row and exploded once.
     """
-    parts = None
-    for ordinal, (field, col) in enumerate(FIELDS):
-        w = with_words(docs.select("doc_id", F.col(col).alias("_t")), "_t", "_w", lower=True)
-        part = w.select(
-            "doc_id", F.lit(field).alias("field"), F.lit(ordinal).alias("field_ord"),
-            F.size("_w").alias("_flen"), F.posexplode("_w").alias("fpos", "token"),
-        )
-        parts = part if parts is None else parts.unionByName(part)
-    # text_a positions come first; title positions follow the text's length
-    a_len = parts.where(F.col("field_ord") == 0).groupBy("doc_id").agg(F.max("_flen").alias("_alen"))
-    out = parts.join(a_len, "doc_id", "left").withColumn(
-        "pos", F.when(F.col("field_ord") == 0, F.col("fpos")).otherwise(F.coalesce("_alen", F.lit(0)) + F.col("fpos"))
+    w = with_words(docs.select("doc_id", "text", "title"), "text", "_wa", lower=True)
+    w = with_words(w, "title", "_wb", lower=True)
+    ex = w.select("doc_id", F.size("_wa").alias("_na"), F.posexplode(F.concat("_wa", "_wb")).alias("pos", "token"))
+    in_a = F.col("pos") < F.col("_na")
+    return ex.select(
+        "doc_id",
+        F.when(in_a, F.lit(FIELDS[0][0])).otherwise(F.lit(FIELDS[1][0])).alias("field"),
+        F.when(in_a, F.lit(0)).otherwise(F.lit(1)).alias("field_ord"),
+        F.when(in_a, F.col("pos")).otherwise(F.col("pos") - F.col("_na")).alias("fpos"),
+        "pos", "token",
     )
-    return out.drop("_flen", "_alen")
+
+
+def _with_doc_counts(positions: DataFrame) -> DataFrame:
+    """Add ``_c`` (occurrences of the word in its document) and ``_n`` (document length).
+
+    Both windows are keyed by the document, so one shuffle by doc_id serves
+    them; a document is one record, so each window group is one text.
+    """
+    return positions.withColumns({
+        "_c": F.count(F.lit(1)).over(Window.partitionBy("doc_id", "token")),
+        "_n": F.count(F.lit(1)).over(Window.partitionBy("doc_id")),
+    })
 
 
 def term_statistics(positions: DataFrame, n_docs: int) -> DataFrame:
     """(token, df, idf, mass): idf = ln(N / df); mass sums count / doc length * idf."""
-    doc_len = positions.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n"))
     per_doc = positions.groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("_c"))
-    per_doc = per_doc.join(doc_len, "doc_id")
+    per_doc = per_doc.withColumn("_n", F.sum("_c").over(Window.partitionBy("doc_id")))
     stats = per_doc.groupBy("token").agg(
         F.count(F.lit(1)).alias("df"), F.sum(F.col("_c") / F.col("_n")).alias("_tf")
     )
@@ -66,20 +76,13 @@ def replacement_weights(stats: DataFrame) -> DataFrame:
 
 def replace_probability(positions: DataFrame, stats: DataFrame, token_prob: float) -> DataFrame:
     """Per position, (max s - s) / sum(max s - s) * token_prob * n, s = count / n * idf."""
-    per_doc = positions.groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("_c"))
-    doc_len = positions.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n"))
-    scored = (
-        positions.join(per_doc, ["doc_id", "token"])
-        .join(doc_len, "doc_id")
-        .join(stats.select("token", "idf"), "token")
-        .withColumn("_s", F.col("_c") / F.col("_n") * F.col("idf"))
-    )
-    doc_max = scored.groupBy("doc_id").agg(F.max("_s").alias("_ms"), F.count(F.lit(1)).alias("_k"), F.sum("_s").alias("_ss"))
-    scored = scored.join(doc_max, "doc_id")
-    denom = F.col("_ms") * F.col("_k") - F.col("_ss")
-    gap = F.col("_ms") - F.col("_s")
+    scored = _with_doc_counts(positions).join(stats.select("token", "idf"), "token")
+    scored = scored.withColumn("_s", F.col("_c") / F.col("_n") * F.col("idf"))
+    doc = Window.partitionBy("doc_id")
+    denom = F.max("_s").over(doc) * F.col("_n") - F.sum("_s").over(doc)
+    gap = F.max("_s").over(doc) - F.col("_s")
     prob = F.when(denom > 0, gap / denom * F.lit(token_prob) * F.col("_n")).otherwise(F.lit(0.0))
-    return scored.withColumn("prob", prob).drop("_c", "_n", "_s", "_ms", "_k", "_ss")
+    return scored.withColumn("prob", prob).drop("_c", "_n", "_s")
 
 
 def weighted_draw(draws: DataFrame, weights: DataFrame, u_col: str, out: str,

@@ -302,8 +302,7 @@ def uniform_word_replacement(spark: SparkSession, folder: str, profile: str = "a
     positions, _ = _positions(spark, folder, profile)
     vocab = aug.first_seen_ids(positions)
     v = vocab.count()
-    flen = positions.groupBy("doc_id", "field").agg(F.count(F.lit(1)).alias("_flen"))
-    pos = positions.join(flen, ["doc_id", "field"])
+    pos = positions.withColumn("_flen", F.count(F.lit(1)).over(Window.partitionBy("doc_id", "field")))
     hit = (F.col("_flen") >= 3) & (uniform(seed, "unif-hit", F.col("doc_id"), F.col("field"), F.col("fpos")) < p)
     pick = F.floor(uniform(seed, "unif-pick", F.col("doc_id"), F.col("field"), F.col("fpos")) * v).cast("int")
     drawn = pos.withColumn("_hit", hit).withColumn("_pick", F.when(F.col("_hit"), pick))
