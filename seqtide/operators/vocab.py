@@ -154,3 +154,38 @@ def wordpiece_docs(doc_words: DataFrame, keys: list[str], words_col: str, vocab:
         F.col("_wpos").isNotNull(), F.struct(F.col("_wpos").alias("p"), F.col("pieces").alias("x"))
     ))).alias("_g"))
     return grouped.select(*keys, F.flatten(F.transform("_g", lambda g: g["x"])).alias(out))
+
+
+def wordpiece_id_table(words: DataFrame, vocab: DataFrame, unk_id: int, max_chars: int = 100) -> DataFrame:
+    """(word, ids): the WordPiece ids of each distinct word (work on distinct words only)."""
+    table = wordpiece_table(words, vocab, max_chars)
+    ex = table.select("word", F.posexplode("pieces").alias("_i", "_tok"))
+    j = ex.join(broadcast_bounded(vocab.withColumnRenamed("token", "_tok")), "_tok", "left")
+    ids = j.groupBy("word").agg(F.array_sort(F.collect_list(
+        F.struct("_i", F.coalesce("id", F.lit(unk_id)).alias("id")))).alias("_p"))
+    empty = table.where(F.size("pieces") == 0).select("word", F.array().cast("array<int>").alias("ids"))
+    return ids.select("word", F.transform("_p", lambda x: x["id"]).alias("ids")).unionByName(empty)
+
+
+def encode_two_fields(df: DataFrame, keys: list[str], a_words: str, b_words: str, vocab: DataFrame,
+                      unk_id: int, max_chars: int = 100) -> DataFrame:
+    """(keys..., a_ids, b_ids): WordPiece ids of two word arrays, in order, in one pass.
+
+    The words of both fields are exploded together, mapped through one table
+    built on distinct words, and regrouped once per row.
+    """
+    tagged = F.concat(
+        F.transform(a_words, lambda w: F.struct(F.lit(0).alias("f"), w.alias("w"))),
+        F.transform(b_words, lambda w: F.struct(F.lit(1).alias("f"), w.alias("w"))),
+    )
+    ex = df.select(*keys, F.posexplode_outer(tagged).alias("_i", "_fw")).select(
+        *keys, "_i", F.col("_fw.f").alias("_f"), F.col("_fw.w").alias("word"))
+    table = wordpiece_id_table(ex.where(F.col("word").isNotNull()).select("word"), vocab, unk_id, max_chars)
+    j = ex.join(table, "word", "left")
+    g = j.groupBy(*keys).agg(F.array_sort(F.collect_list(
+        F.when(F.col("_i").isNotNull(), F.struct("_i", "_f", "ids")))).alias("_g"))
+
+    def field(n: int):
+        return F.flatten(F.transform(F.filter("_g", lambda x: x["_f"] == n), lambda x: x["ids"]))
+
+    return g.select(*keys, field(0).alias("a_ids"), field(1).alias("b_ids"))

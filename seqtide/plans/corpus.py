@@ -17,13 +17,14 @@ from seqtide.operators.encode import keep_part, layout, pair_keep_lengths
 from seqtide.operators.vocab import (
     broadcast_bounded,
     load_vocabulary as _load_vocabulary,
+    encode_two_fields,
     lookup_ids,
     special_ids,
     strip_ws,
     vocab_table,
     wordpiece_docs,
 )
-from seqtide.plans.ordering import global_rank, ordered_scan
+from seqtide.plans.ordering import global_rank, materialize, ordered_scan
 from seqtide.session import dataset_path
 from seqtide.sources.tables import read_distinct, read_table
 
@@ -370,12 +371,8 @@ def _encode_fields(df: DataFrame, key: list[str], a_col: str, b_col: str, vocab:
     """WordPiece-encode two text fields into a fixed-length example."""
     w = tx.with_words(df.select(*key, a_col, b_col), a_col, "_wa", lower=True)
     w = tx.with_words(w, b_col, "_wb", lower=True)
-    pa = wordpiece_docs(w.select(*key, "_wa"), key, "_wa", vocab, "_pa")
-    pb = wordpiece_docs(w.select(*key, "_wb"), key, "_wb", vocab, "_pb")
-    both = pa.join(pb, key)
-    a = lookup_ids(both, key, "_pa", vocab, ids["[UNK]"], "_ia", keep=["_pb"])
-    ab = lookup_ids(a, key, "_pb", vocab, ids["[UNK]"], "_ib", keep=["_ia"])
-    cols = layout(F.col("_ia"), F.col("_ib"), L, ids["[CLS]"], ids["[SEP]"], sep_type=1)
+    ab = encode_two_fields(w, key, "_wa", "_wb", vocab, ids["[UNK]"])
+    cols = layout(F.col("a_ids"), F.col("b_ids"), L, ids["[CLS]"], ids["[SEP]"], sep_type=1)
     return ab.select(*key, *[c.alias(f"{prefix}{n}") for n, c in cols.items()])
 
 
@@ -413,8 +410,6 @@ def build_augmented_pairs(spark: SparkSession, folder: str, temperature: float =
     para = read_distinct(spark, folder, "paraphrases")
     vocab = text_vocab(spark, folder)
     ids = special_ids(vocab)
-    ori = _encode_fields(d.select("doc_id", tx.nz("text").alias("a"), F.col("title").alias("b")),
-                         ["doc_id"], "a", "b", vocab, ids, L, "ori_")
     pairs = None
     for c in range(copies):
         sub = substitute_paraphrases(d, para, temperature, c)
@@ -424,7 +419,14 @@ def build_augmented_pairs(spark: SparkSession, folder: str, temperature: float =
             F.max(F.when(F.col("field") == "text_a", F.col("replaced"))).alias("replaced_a"),
         ).withColumn("copy", F.lit(c))
         pairs = wide if pairs is None else pairs.unionByName(wide)
-    augd = _encode_fields(pairs.select("doc_id", "copy", "a", "b"), ["doc_id", "copy"], "a", "b", vocab, ids, L, "aug_")
+    # originals (copy -1) and every augmented copy share one encoding pass
+    both = d.select("doc_id", F.lit(-1).alias("copy"), tx.nz("text").alias("a"), F.col("title").alias("b")).unionByName(
+        pairs.select("doc_id", "copy", "a", "b"))
+    enc = materialize(_encode_fields(both, ["doc_id", "copy"], "a", "b", vocab, ids, L, ""))
+    ori = enc.where(F.col("copy") == -1).select(
+        "doc_id", F.col("input_ids").alias("ori_input_ids"), F.col("input_mask").alias("ori_input_mask"))
+    augd = enc.where(F.col("copy") >= 0).select(
+        "doc_id", "copy", F.col("input_ids").alias("aug_input_ids"), F.col("input_mask").alias("aug_input_mask"))
     shards = worker_shards_of(d.select("doc_id"), workers)
     res = (
         augd.join(pairs.select("doc_id", "copy", "replaced_a"), ["doc_id", "copy"])

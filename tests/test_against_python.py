@@ -312,3 +312,39 @@ def test_approximate_answers_within_bounds(spark, folder):
             exact.setdefault("all", set()).add(t)
     for r in users.approx_distinct_tokens(spark, folder).collect():
         assert abs(r["distinct_est"] - len(exact[r["split"]])) <= 0.03 * len(exact[r["split"]])
+
+
+def py_layout(a, b, L, cls, sep):
+    a, b = list(a), list(b)
+    if not b:
+        a = a[:L - 2]
+    else:
+        while len(a) + len(b) > L - 3:
+            if len(a) > len(b):
+                a.pop()
+            else:
+                b.pop()
+    ids = [cls] + a + [sep] + ((b + [sep]) if b else [])
+    return ids + [0] * (L - len(ids))
+
+
+def test_encoded_examples_match_python(spark, folder):
+    lines = read_table(spark, folder, "vocab_lines").where("vocab_name = 'text'").collect()
+    vocab = {}
+    for r in lines:
+        tok = r["token"].strip()
+        vocab[tok] = max(vocab.get(tok, -1), r["line_no"])
+
+    def ids(text):
+        return [vocab[p] if p in vocab else vocab["[UNK]"] for w in py_words(text) for p in py_wordpiece(w, vocab)]
+
+    docs = {r["doc_id"]: r for r in read_table(spark, folder, "review_docs").collect()}
+    got = corpus.build_supervised_shards(spark, folder, "amazon-2", 20, 128).collect()
+    assert len(got) == 20
+    for r in got:
+        d = docs[r["doc_id"]]
+        assert r["input_ids"] == py_layout(ids(d["text"]), ids(d["title"]), 128, vocab["[CLS]"], vocab["[SEP]"])
+    pairs = corpus.build_augmented_pairs(spark, folder).collect()
+    for r in pairs:
+        d = docs[r["doc_id"]]
+        assert r["ori_input_ids"] == py_layout(ids(d["text"]), ids(d["title"]), 128, vocab["[CLS]"], vocab["[SEP]"])
