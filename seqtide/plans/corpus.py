@@ -222,7 +222,10 @@ def export_raw_text(spark: SparkSession, folder: str, profile: str = "amazon-2",
     """Line-aligned text and label files of one profile, in doc_id order."""
     out = out or dataset_path(spark, folder, "export_raw_text", profile)
     d = profile_docs(spark, folder, profile)
-    flat = lambda c: F.regexp_replace(c, "[\r\n]", " ")
+
+    def flat(c):
+        return F.regexp_replace(c, "[\r\n]", " ")
+
     lines = F.concat(
         F.array(flat(tx.nz("text"))),
         F.when(F.col("title").isNotNull(), F.array(flat(F.col("title")))).otherwise(F.array().cast("array<string>")),
