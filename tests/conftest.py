@@ -41,20 +41,38 @@ def odd_dir():
     return os.path.join(data_root(), "odd")
 
 
-def normalize(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(normalize(x) for x in v)
+def _plain(v):
     if hasattr(v, "asDict"):
-        return tuple(normalize(x) for x in v)
+        return tuple(_plain(x) for x in v)
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
     return v
 
 
-def as_multiset(rows, columns):
+def _sort_key(row):
     out = []
-    for r in rows:
-        out.append(tuple(normalize(r[c] if not isinstance(r, tuple) else r[i]) for i, c in enumerate(columns)))
-    return sorted(out, key=repr)
+    for v in row:
+        if isinstance(v, float):
+            out.append("nan" if math.isnan(v) else round(v, 3))
+        else:
+            out.append(v)
+    return repr(out)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got, expected, columns) -> bool:
+    """Multiset equality of rows, floats compared with a relative tolerance of 1e-9."""
+    g = sorted((tuple(_plain(r[c]) for c in columns) for r in got), key=_sort_key)
+    e = sorted((tuple(_plain(v) for v in r) for r in expected), key=_sort_key)
+    return len(g) == len(e) and all(_close(a, b) for a, b in zip(g, e))

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from seqtide.plans import corpus, scores, tagging, tfidf, users
-from tests.conftest import as_multiset
+from tests.conftest import same_rows
 
 CASES = {
     "token_sequence_length": (users.token_sequence_length, users.TOKEN_SEQUENCE_LENGTH_SQL),
@@ -69,4 +69,4 @@ def test_matches_reference_sql(spark, request, which, name):
     cols, expected = duck(folder, sql)
     assert df.columns == cols, f"{name}: columns {df.columns} != {cols}"
     got = df.collect()
-    assert as_multiset(got, cols) == as_multiset(expected, cols), name
+    assert same_rows(got, expected, cols), name
