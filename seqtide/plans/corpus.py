@@ -464,7 +464,9 @@ def write_shuffled_shards(spark: SparkSession, folder: str, max_records: int = 4
     para = read_distinct(spark, folder, "paraphrases")
     rec = para.withColumn("aug_op", F.concat(F.lit("bt-"), F.format_number("temperature", 1)))
     rec = rec.withColumn("_u", uniform(seed, "shuffle", F.col("doc_id"), F.col("field"), F.col("temperature"), F.col("copy")))
-    (rec.repartition("aug_op", "copy").sortWithinPartitions("_u").drop("_u")
+    # range partitions on (folder, draw): a large folder is spread over many tasks, and each
+    # task writes its slice in draw order into files capped at max_records
+    (rec.repartitionByRange("aug_op", "copy", "_u").sortWithinPartitions("aug_op", "copy", "_u").drop("_u")
      .write.mode("overwrite").option("maxRecordsPerFile", max_records).partitionBy("aug_op", "copy").parquet(out))
     back = spark.read.parquet(out).withColumn("file", F.col("_metadata.file_name"))
     return back.select("doc_id", "field", "temperature", F.col("copy").cast("int"), "aug_op", "file")

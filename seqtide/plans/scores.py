@@ -90,8 +90,7 @@ def decide_user_classes(spark: SparkSession, folder: str, out: str | None = None
     d = decisions(scores(spark, folder))
     d.write.mode("overwrite").partitionBy("model").parquet(f"{out}/decisions")
     back = spark.read.parquet(f"{out}/decisions")
-    write_csv(back.select("user_id", "predicted_age", "predicted_gender", "model").repartition("model"),
-              f"{out}/submissions", ["model"])
+    write_csv(back.select("user_id", "predicted_age", "predicted_gender", "model"), f"{out}/submissions", ["model"])
     return back.select("user_id", "model", "predicted_age", "predicted_gender", "top_prob")
 
 

@@ -348,3 +348,15 @@ def test_encoded_examples_match_python(spark, folder):
     for r in pairs:
         d = docs[r["doc_id"]]
         assert r["ori_input_ids"] == py_layout(ids(d["text"]), ids(d["title"]), 128, vocab["[CLS]"], vocab["[SEP]"])
+
+
+def test_shuffled_shard_laws(spark, folder):
+    from pyspark.sql import functions as F
+
+    got = corpus.write_shuffled_shards(spark, folder, max_records=10)
+    src = read_table(spark, folder, "paraphrases").select("doc_id", "field", "temperature", "copy").distinct()
+    keys = got.select("doc_id", "field", "temperature", "copy")
+    assert keys.count() == src.count() and keys.exceptAll(src).count() == 0
+    assert got.groupBy("aug_op", "copy", "file").count().agg(F.max("count")).first()[0] <= 10
+    bad = got.where(F.col("aug_op") != F.concat(F.lit("bt-"), F.format_number("temperature", 1)))
+    assert bad.count() == 0
