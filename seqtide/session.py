@@ -2,8 +2,8 @@
 
 Jobs that write intermediate tables, checkpoints or outputs put them under the
 folder named by ``spark.checkpoint.dir``.  On a cluster that folder is shared
-storage set by the cluster; when it is unset (a local session, a test) a fresh
-folder is created once per session.
+storage set by the cluster, and a cluster session without it is refused; a
+local session without it (a test, a laptop run) gets a fresh folder once.
 """
 
 from __future__ import annotations
@@ -60,7 +60,11 @@ def work_root(spark: SparkSession) -> str:
         if current:
             sc.setCheckpointDir(current)
     if not current:
-        # no shared folder configured (a local run): use a fresh private one
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can reach; "
+                "jobs keep checkpoints and intermediate tables there")
+        # a local session without a configured folder: use a fresh private one
         current = tempfile.mkdtemp(prefix="seqtide-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
