@@ -300,12 +300,13 @@ def align_predictions_to_users(predictions: DataFrame, input_order: DataFrame, o
 
 def merge_prediction_shards(spark: SparkSession, folder_path: str, out: str,
                             columns: tuple[str, ...] = ("user_id", "predicted_age", "predicted_gender"),
-                            report: dict | None = None) -> DataFrame:
+                            report: dict | None = None, single_file: bool = False) -> DataFrame:
     """Stack every CSV shard (file name containing 'csv') of a folder, matching columns by header name.
 
     Each file's header line gives its column order; values are read by name, so
     shards with extra or reordered columns merge correctly.  All rows are kept.
-    The merged file is written to ``out`` (outside the input folder).
+    The merged rows are written as headed CSV to ``out`` (outside the input
+    folder); ``single_file`` asks for one file, written by one task.
     """
     from seqtide.sources.tagged import read_numbered_lines
 
@@ -323,7 +324,7 @@ def merge_prediction_shards(spark: SparkSession, folder_path: str, out: str,
     merged = data.select(*[
         F.element_at("_a", F.array_position("_h", c).cast("int")).cast("long" if c == "user_id" else "int").alias(c)
         for c in columns])
-    write_csv(merged, out)
+    write_csv(merged.coalesce(1) if single_file else merged, out)
     if report is not None:
         report["repeated_users"] = merged.groupBy("user_id").count().where(F.col("count") > 1).count()
     return merged
