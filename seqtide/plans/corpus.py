@@ -207,8 +207,9 @@ def balanced_label_subset(spark: SparkSession, folder: str, profile: str = "amaz
 
 def worker_shards(spark: SparkSession, folder: str, workers: int = 4) -> DataFrame:
     """Contiguous near-equal shards by doc_id; the first n mod R shards take one more row."""
-    ranked = global_rank(docs(spark, folder).select("doc_id"), ["doc_id"], "r")
-    n = ranked.count()
+    tot: dict = {}
+    ranked = global_rank(docs(spark, folder).select("doc_id"), ["doc_id"], "r", totals=tot)
+    n = tot["rows"]
     q, rem = divmod(n, workers)
     big = (q + 1) * rem
     r = F.col("r")
@@ -448,8 +449,9 @@ def build_augmented_pairs(spark: SparkSession, folder: str, temperature: float =
 
 
 def worker_shards_of(d: DataFrame, workers: int) -> DataFrame:
-    ranked = global_rank(d, ["doc_id"], "_r")
-    n = ranked.count()
+    tot: dict = {}
+    ranked = global_rank(d, ["doc_id"], "_r", totals=tot)
+    n = tot["rows"]
     q, rem = divmod(n, workers)
     big = (q + 1) * rem
     r = F.col("_r")

@@ -32,6 +32,7 @@ def ordered_scan(
     counters: dict[str, Column] | None = None,
     rank: str | None = None,
     partitions: int | None = None,
+    totals: dict | None = None,
 ) -> DataFrame:
     """Running numbers over a total order, optionally restarting per segment.
 
@@ -40,7 +41,9 @@ def ordered_scan(
       column within the segment (the sum over earlier rows).
 
     ``order_cols`` must be unique per row; ``segment_cols`` must be a leading
-    prefix of ``order_cols``.
+    prefix of ``order_cols``.  When a ``totals`` dict is given it receives the
+    row count under ``"rows"`` (from the per-range totals, without another
+    pass over the data).
     """
     segment_cols = list(segment_cols or [])
     assert order_cols[: len(segment_cols)] == segment_cols, "segments must lead the order"
@@ -62,10 +65,13 @@ def ordered_scan(
     )
     stats_rows = (
         per_seg.groupBy("_part")
-        .agg(F.min("_seg").alias("_first"), F.max_by(F.struct("_seg", "_n", *flags.keys()), "_seg").alias("_t"))
-        .select("_part", "_first", F.col("_t._seg").alias("_last"), "_t._n", *[f"_t.{c}" for c in flags])
+        .agg(F.min("_seg").alias("_first"), F.max_by(F.struct("_seg", "_n", *flags.keys()), "_seg").alias("_t"),
+             F.sum("_n").alias("_all"))
+        .select("_part", "_first", F.col("_t._seg").alias("_last"), "_t._n", *[f"_t.{c}" for c in flags], "_all")
         .collect()
     )
+    if totals is not None:
+        totals["rows"] = sum(int(r["_all"]) for r in stats_rows)
     whole = {
         r["_part"]: r["_first"] == r["_last"] for r in stats_rows
     }
@@ -120,9 +126,12 @@ def ordered_scan(
     return out.drop("_part", *flags.keys())
 
 
-def global_rank(df: DataFrame, order_cols: list[str], name: str = "rn") -> DataFrame:
-    """0-based position of each row in the order of the unique ``order_cols``."""
-    return ordered_scan(df, order_cols, rank=name)
+def global_rank(df: DataFrame, order_cols: list[str], name: str = "rn", totals: dict | None = None) -> DataFrame:
+    """0-based position of each row in the order of the unique ``order_cols``.
+
+    A ``totals`` dict receives the row count under ``"rows"``.
+    """
+    return ordered_scan(df, order_cols, rank=name, totals=totals)
 
 
 def rank_within(df: DataFrame, segment_cols: list[str], order_cols: list[str], name: str = "rn") -> DataFrame:

@@ -175,9 +175,9 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def holdout_split(spark: SparkSession, folder: str, k: int | None = None, fraction: float = 0.2) -> DataFrame:
     """The first k train rows by user_id become dev (k a count or floor(fraction * n))."""
     train = users(spark, folder).where(F.col("split") == "train").select("user_id")
-    ranked = global_rank(train, ["user_id"], "rn")
-    n = ranked.count()
-    cut = k if k is not None else share_floor(n, fraction)
+    tot: dict = {}
+    ranked = global_rank(train, ["user_id"], "rn", totals=tot)
+    cut = k if k is not None else share_floor(tot["rows"], fraction)
     return ranked.select(
         "user_id", F.when(F.col("rn") < cut, "dev").otherwise("train").alias("split")
     )
@@ -185,8 +185,9 @@ def holdout_split(spark: SparkSession, folder: str, k: int | None = None, fracti
 
 def test_chunks(spark: SparkSession, folder: str, size: int = 200000) -> DataFrame:
     test = users(spark, folder).where(F.col("split") == "test").select("user_id")
-    ranked = global_rank(test, ["user_id"], "rn")
-    n = ranked.count()
+    tot: dict = {}
+    ranked = global_rank(test, ["user_id"], "rn", totals=tot)
+    n = tot["rows"]
     chunk = F.floor(F.col("rn") / size)
     return ranked.select(
         "user_id",
@@ -199,9 +200,9 @@ def test_chunks(spark: SparkSession, folder: str, size: int = 200000) -> DataFra
 def dev_train_users(spark: SparkSession, folder: str, fraction: float = 0.2) -> DataFrame:
     """Valid labelled users with their holdout role: the first floor(n/5) by id are dev."""
     valid = users(spark, folder).where((F.col("split") == "train") & valid_train_label())
-    ranked = global_rank(valid, ["user_id"], "rn")
-    n = ranked.count()
-    cut = share_floor(n, fraction)
+    tot: dict = {}
+    ranked = global_rank(valid, ["user_id"], "rn", totals=tot)
+    cut = share_floor(tot["rows"], fraction)
     return ranked.withColumn("role", F.when(F.col("rn") < cut, "dev").otherwise("train"))
 
 
@@ -209,7 +210,6 @@ def epoch_batches(spark: SparkSession, folder: str, epochs: int = 3, batch_size:
                   shuffle: bool = True, drop_remainder: bool = False, seed: int = 7) -> DataFrame:
     """Per epoch, a fresh keyed random order of the train rows cut into batches."""
     train = users(spark, folder).where(F.col("split") == "train").select("user_id")
-    n = train.count()
     per_epoch = train.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     if shuffle:
         per_epoch = per_epoch.withColumn("_u", uniform(seed, "epoch", F.col("epoch"), F.col("user_id")))
@@ -222,6 +222,7 @@ def epoch_batches(spark: SparkSession, folder: str, epochs: int = 3, batch_size:
         F.floor(F.col("slot") / batch_size).cast("long").alias("batch_id"),
     )
     if drop_remainder:
+        n = train.count()
         out = out.where(F.col("slot") < (n // batch_size) * batch_size)
     return out
 
