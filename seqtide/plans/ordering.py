@@ -33,6 +33,7 @@ def ordered_scan(
     rank: str | None = None,
     partitions: int | None = None,
     totals: dict | None = None,
+    segment_totals: bool = False,
 ) -> DataFrame:
     """Running numbers over a total order, optionally restarting per segment.
 
@@ -43,7 +44,9 @@ def ordered_scan(
     ``order_cols`` must be unique per row; ``segment_cols`` must be a leading
     prefix of ``order_cols``.  When a ``totals`` dict is given it receives the
     row count under ``"rows"`` (from the per-range totals, without another
-    pass over the data).
+    pass over the data), and with ``segment_totals`` the rows per segment
+    under ``"segments"`` (keyed by tuples of segment values; only for a
+    handful of segments, such as data splits).
     """
     segment_cols = list(segment_cols or [])
     assert order_cols[: len(segment_cols)] == segment_cols, "segments must lead the order"
@@ -72,6 +75,9 @@ def ordered_scan(
     )
     if totals is not None:
         totals["rows"] = sum(int(r["_all"]) for r in stats_rows)
+        if segment_totals:
+            seg_rows = per_seg.groupBy("_seg").agg(F.sum("_n").alias("_n")).collect()
+            totals["segments"] = {tuple(r["_seg"]) if segment_cols else (): int(r["_n"]) for r in seg_rows}
     whole = {
         r["_part"]: r["_first"] == r["_last"] for r in stats_rows
     }

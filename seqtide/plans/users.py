@@ -249,8 +249,10 @@ def prepare_user_sequences(spark: SparkSession, folder: str, out: str | None = N
         "all_label": F.when(F.col("split") == "train", composite_encode()).otherwise(F.lit(-1)).cast("int"),
     })
     # one ordered pass numbers train users and test users separately
-    ranked = ordered_scan(valid, ["split", "user_id"], segment_cols=["split"], rank="rn")
-    n_train = ranked.where(F.col("split") == "train").count()
+    tot: dict = {}
+    ranked = ordered_scan(valid, ["split", "user_id"], segment_cols=["split"], rank="rn",
+                          totals=tot, segment_totals=True)
+    n_train = tot["segments"].get(("train",), 0)
     cut = share_floor(n_train, dev_fraction)
     prepared = ranked.select(
         "user_id", "text", "age", "gender", "sequence_len", "all_label",
