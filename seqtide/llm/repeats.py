@@ -191,14 +191,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["row", "kept", "n_removed", "n_spans"])
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, as_text: bool = False) -> DataFrame:
     """``row`` (a struct of all columns of ``docs``), ``kept`` (bytes), ``n_removed`` and ``n_spans``.
 
     Removes from every ``text`` each byte covered by a string of ``length``
     bytes that also starts anywhere else in the collection, the same text
     included.  All copies go, the first too.  Strings never cross texts and are
     judged on the input.  A null text counts as empty; repeated rows are copies
-    of each other; ``doc_id`` may be null or repeat.
+    of each other; ``doc_id`` may be null or repeat.  With ``as_text``, ``kept`` is
+    a string, without the halves of characters that a cut went through.
     """
     if length < 24:
         raise ValueError("length must be at least 24 bytes")
@@ -236,8 +237,16 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     found = (whole.unionByName(small).unionByName(large).groupBy("doc_id", "text_hash")
              .agg(F.collect_list(F.struct("start", "stop")).alias("found")))
     row = keyed.schema["row"].dataType.simpleString()
-    return (keyed.join(found, ["doc_id", "text_hash"], "left").select("row", "text", "found")
-            .mapInArrow(_cut, f"row {row}, kept binary, n_removed long, n_spans long"))
+    cut = (keyed.join(found, ["doc_id", "text_hash"], "left").select("row", "text", "found")
+           .mapInArrow(_cut, f"row {row}, kept binary, n_removed long, n_spans long"))
+    if not as_text:
+        return cut
+
+    @F.arrow_udf("string")
+    def whole_characters(kept: pa.Array) -> pa.Array:
+        return pa.array([k.as_py().decode("utf-8", "ignore") for k in kept], pa.string())
+
+    return cut.withColumn("kept", whole_characters("kept"))
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
