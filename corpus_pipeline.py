@@ -32,7 +32,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Documents without an id stay, and repeated rows are one document.
     """
     copies = ngram_join.near_duplicate_classes(docs.select("doc_id", "text")).where("doc_id <> component_id").select("doc_id")
-    return (docs.join(copies, "doc_id", "left_anti").withColumn("text_hash", F.xxhash64("text"))
+    # a merge join leaves equal ids together, so the texts are shuffled once for both steps
+    return (docs.join(copies.hint("merge"), "doc_id", "left_anti").withColumn("text_hash", F.xxhash64("text"))
             .dropDuplicates(["doc_id", "text_hash"]).select(COLUMNS))
 
 

@@ -4,8 +4,9 @@ A document's shingles are hashed into K parts.  Turning the order of the parts
 K times makes each of them the document's prefix once.  K exceeds the number
 of shingles by which two linked documents of that size can differ, so at least
 one of their prefixes is the same: documents with identical prefixes and a
-similar size form a group, and only groups are compared.  Groups that overlap
-are merged, their members are expanded, and every two members are verified by
+similar size form a group, and only groups are compared.  There are parts to
+spare, so the few prefixes that unlike documents share can be passed over.
+Groups that overlap are merged, their members are expanded, and every two members are verified by
 their exact shingle sets in blocks of bounded size.
 
 Documents with equal sets are collapsed first, so any number of copies costs
@@ -30,7 +31,7 @@ from seqtide.llm.workspace import Workspace, components
 #: Sizes from one bound to the next share their number of parts.
 _BOUNDS = [1]
 while _BOUNDS[-1] < 2**31:
-    _BOUNDS.append(max(_BOUNDS[-1] + 1, _BOUNDS[-1] * 3 // 2))
+    _BOUNDS.append(max(_BOUNDS[-1] + 1, _BOUNDS[-1] * 4 // 3))
 _BOUNDS = np.array(_BOUNDS)
 
 #: Documents and shingles of one side of a block.
@@ -38,7 +39,11 @@ BLOCK_DOCS, BLOCK_SHINGLES = 1024, 1 << 19
 
 
 def _prefixes(grams: np.ndarray, percent: int) -> np.ndarray:
-    """The prefix of each turn of the order, for each size class in which the set can have partners."""
+    """The prefix of each turn of the order, for each size class in which the set can have partners.
+
+    A set with few empty parts leaves them out.  Even so, linked sets have more prefixes in common than twice the
+    number in the lowest 12 bits, so each may pass over that many.
+    """
     own = int(np.searchsorted(_BOUNDS, len(grams), "right")) - 1
     smallest = -(-len(grams) * percent // 100)
     spread = mix(grams)
@@ -46,16 +51,14 @@ def _prefixes(grams: np.ndarray, percent: int) -> np.ndarray:
     out = []
     for band in range(int(np.searchsorted(_BOUNDS, max(1, smallest), "right")) - 1, own + 1):
         most = (int(_BOUNDS[band + 1]) - 1) * (100 - percent) // percent  # differing shingles of a pair
-        # parts with few shingles are left out, as unlike documents share those; the spare parts make up for them
-        thin = 2 if percent >= 88 else 0
-        spare = 2 + most // 8 if most else 0
-        parts = most + 1 + spare
+        empty, passed = (most // 7 + 1, most // 16 + 1) if most else (0, 0)
+        parts = most + 1 + empty + 2 * passed
         edge = np.searchsorted(grams >> np.uint64(32), (np.arange(parts + 1) << 32) // parts)
         edge[-1] = len(grams)
-        held = np.diff(edge)
+        held = np.diff(edge) > 0
         prefix = mix(total[edge[1:]] - total[edge[:-1]] + mix(np.arange(parts).astype(np.uint64) + np.uint64(band << 40)))
-        full = held > thin
-        out.append(prefix[full] if parts - full.sum() <= spare else prefix)
+        prefix = prefix >> np.uint64(12) << np.uint64(12) | np.uint64(min(passed, 4095))
+        out.append(prefix[held] if parts - held.sum() <= empty else prefix)
     return np.concatenate(out)
 
 
@@ -114,26 +117,35 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     ws = Workspace(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     profile = ws.save(texts.mapInArrow(_profile(n, percent), "doc_id long, n_shingles long, set_a long, set_b long, prefixes array<long>"))
-    sets = profile.drop("prefixes")
-
-    same_prefix = Window.partitionBy("prefix")
-    grouped = (profile.where("doc_id is not null").select("doc_id", F.explode("prefixes").alias("prefix"))
-               .withColumn("low", F.min("doc_id").over(same_prefix)).where("doc_id <> low")
+    sets = ws.save(profile.drop("prefixes"))
+
+    shared = (profile.where("doc_id is not null").select("doc_id", F.explode("prefixes").alias("prefix"))
+              .withColumn("low", F.min("doc_id").over(Window.partitionBy("prefix"))).where("doc_id <> low")
+              .groupBy("doc_id", F.col("prefix").bitwiseAND(4095).alias("spared"), "low").agg(F.count("*").alias("times")))
+    # Of its groups, a document passes over those with the least in common, up to the number that linked ones can spare:
+    # these come from passages that unlike documents share, and two linked documents keep a group in which both are.
+    least = Window.partitionBy("doc_id", "spared").orderBy("times", "low")
+    grouped = (shared.withColumn("passed", F.sum("times").over(least.rowsBetween(Window.unboundedPreceding, 0))).where("passed > spared")
                .select(F.col("doc_id").alias("a"), F.col("low").alias("b")).distinct())
     merged = ws.save(components(ws, grouped))
+    ws.drop(profile)
 
     # one member for each different set
     first = ws.save(sets.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
                     .agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n")))
+    # members of a group only meet those of a similar size: each goes to its own size class and to those its smaller partners are in
+    band = lambda size: f"cast(floor(ln({size}) / ln(1.34)) as int)"
     members = ws.save(merged.unionByName(merged.select(F.col("root").alias("node"), "root").distinct())
-                      .join(first, F.col("node") == F.col("first_id")).select("node", "root", "n"))
-    tiles = ws.save(members.groupBy("root").agg(F.count("*").alias("docs"), F.greatest(
+                      .join(first, F.col("node") == F.col("first_id"))
+                      .select("node", "root", "n", F.explode(F.expr(f"sequence({band(f'ceil(n * {percent} / 100)')}, {band('n')})")).alias("band")))
+    tiles = ws.save(members.groupBy("root", "band").agg(F.count("*").alias("docs"), F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("tiles")).where("docs > 1").drop("docs"))
     tile = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
-    placed = (members.join(tiles, "root").withColumn("tile", tile)
-              .select("node", "root", "tile", F.explode(F.expr("sequence(0, tiles - 1)")).alias("other"))
-              .select("node", "root", "tile", (F.least("tile", "other").cast("long") * 2**31 + F.greatest("tile", "other")).alias("block")))
-    blocks = (texts.join(placed, F.col("doc_id") == F.col("node")).select("root", "block", "node", "tile", "text")
+    placed = (members.join(tiles, ["root", "band"]).withColumn("tile", tile)
+              .select("node", "root", "band", "tile", F.explode(F.expr("sequence(0, tiles - 1)")).alias("other"))
+              .select("node", "root", "tile", F.expr("(band * 1048576L + least(tile, other)) * 1048576L + greatest(tile, other)").alias("block")))
+    # only texts with a partner are shuffled: Spark filters the scan by a sketch of the members
+    blocks = (texts.join(ws.save(placed).where("tile >= 0"), F.col("doc_id") == F.col("node")).select("root", "block", "node", "tile", "text")
               .repartition("root", "block").sortWithinPartitions("root", "block"))
     links = components(ws, blocks.mapInArrow(_verify(n, percent), "a long, b long"))
 

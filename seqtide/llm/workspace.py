@@ -25,6 +25,8 @@ class Workspace:
         self.base = f"{spark.sparkContext.getCheckpointDir()}/tables-{uuid.uuid4().hex}"
         self.made: dict[int, tuple[DataFrame, str]] = {}
         spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        # joins of whole texts with a few ids may filter the texts first, however small the table
+        spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", 0)
 
     def save(self, df: DataFrame) -> DataFrame:
         path = f"{self.base}/{len(self.made)}-{uuid.uuid4().hex[:8]}"
