@@ -20,7 +20,7 @@ from seqtide.llm.workspace import Workspace
 CYCLE = 1000
 
 #: Rows that are ranked together within a source.
-RANKED_ROWS = 20_000
+RANKED_ROWS = 2000
 
 #: The slots of a cycle: each takes the released block with the earliest deadline.
 EARLIEST_DEADLINE = """
