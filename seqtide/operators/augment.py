@@ -66,10 +66,10 @@ def term_statistics(positions: DataFrame, n_docs: int) -> DataFrame:
 
 def replacement_weights(stats: DataFrame) -> DataFrame:
     """(token, prob): proportional to the gap below the largest mass; null when all equal."""
-    agg = stats.agg(F.max("mass").alias("m"), F.sum("mass").alias("s"), F.count(F.lit(1)).alias("k")).first()
-    m, s, k = agg["m"], agg["s"], agg["k"]
-    total = (m * k - s) if k else 0.0
-    if not k or total <= 0:
+    agg = stats.agg(F.max("mass").alias("m"), F.min("mass").alias("low")).first()
+    m = agg["m"]
+    total = stats.agg(F.sum(F.lit(m) - F.col("mass"))).first()[0] if m is not None and m > agg["low"] else None
+    if not total:
         return stats.select("token", F.lit(None).cast("double").alias("prob"))
     return stats.select("token", ((F.lit(m) - F.col("mass")) / F.lit(total)).alias("prob"))
 
@@ -85,22 +85,28 @@ def replace_probability(positions: DataFrame, stats: DataFrame, token_prob: floa
     return scored.withColumn("prob", prob).drop("_c", "_n", "_s")
 
 
-def weighted_draw(draws: DataFrame, weights: DataFrame, u_col: str, out: str,
-                  buckets: int = 4096, scale: float = 1e9) -> DataFrame:
+#: Units that the weights of a draw are shared out in.
+SHARE_UNITS = 2.0**60
+
+
+def weighted_draw(draws: DataFrame, weights: DataFrame, u_col: str, out: str) -> DataFrame:
     """Pick for each draw u in [0, 1) a token with probability proportional to its weight.
 
-    ``weights`` is (token, weight).  Weights become integers (``scale`` units)
-    so the cumulative ranges are exact; each token's [lo, hi) range is spread
-    over the fixed-width buckets it touches, draws join on their bucket, and
-    the one range holding the draw is kept.  Rows joined per draw stay bounded
-    by the bucket width, whatever the weights.
+    ``weights`` is (token, weight).  Shares of the total weight become integers,
+    one at least, so the cumulative ranges are exact and never overflow; each
+    token's [lo, hi) range is spread over the buckets it touches, draws join on
+    their bucket, and the one range holding the draw is kept.  There are as many
+    buckets as tokens, so a draw meets few ranges however large the vocabulary.
+    Without any positive weight ``out`` is null.
     """
-    w = weights.select("token", F.round(F.col("weight") * scale).cast("long").alias("_wi")).where(F.col("_wi") > 0)
-    ranged = ordered_scan(w, ["token"], counters={"lo": F.col("_wi")})
-    total = ranged.agg(F.sum("_wi")).first()[0] or 0
-    if total <= 0:
+    positive = weights.where("weight > 0")
+    size = positive.agg(F.sum("weight").alias("total"), F.count(F.lit(1)).alias("tokens")).first()
+    if not size["tokens"]:
         return draws.withColumn(out, F.lit(None).cast("string"))
-    width = max(1, math.ceil(total / buckets))
+    share = F.greatest(F.lit(1), F.round(F.col("weight") / size["total"] * SHARE_UNITS).cast("long"))
+    ranged = ordered_scan(positive.select("token", share.alias("_wi")), ["token"], counters={"lo": F.col("_wi")})
+    total = ranged.agg(F.sum("_wi")).first()[0]
+    width = max(1, math.ceil(total / size["tokens"]))
     spans = ranged.select(
         F.col("token").alias(out), "lo", (F.col("lo") + F.col("_wi")).alias("hi"),
     ).withColumn("_b", F.explode(F.sequence(

@@ -186,14 +186,20 @@ def truncate_token_pairs(spark: SparkSession, folder: str, L: int = 128, keep: s
 
 # ---------------------------------------------------- subsets and shards
 
-def balanced_label_subset(spark: SparkSession, folder: str, profile: str = "amazon-2", size: int = 20) -> DataFrame:
-    """First size/K train lines of each declared label by line_no, interleaved by label."""
+def balanced_label_subset(spark: SparkSession, folder: str, profile: str = "amazon-2", size: int = 20,
+                          with_text: bool = False) -> DataFrame:
+    """First size/K train lines of each declared label by line_no, interleaved by label.
+
+    ``with_text`` passes over lines whose text is null.
+    """
     labels = PROFILE_LABELS[profile]
     k = len(labels)
     if size % k:
         raise ValueError(f"subset size {size} is not divisible by {k} labels")
     per = size // k
     d = profile_docs(spark, folder, profile).where((F.col("split") == "train") & F.col("label").isin(labels))
+    if with_text:
+        d = d.where(F.col("text").isNotNull())
     counts = {r["label"]: r["count"] for r in d.groupBy("label").count().collect()}
     short = [lab for lab in labels if counts.get(lab, 0) < per]
     if short:
@@ -332,6 +338,7 @@ def tfidf_word_replacement(spark: SparkSession, folder: str, profile: str = "ama
     to_draw = drawn.where(F.col("_hit")).withColumn("_u", uniform(seed, "tfidf-pick", *key))
     picked = aug.weighted_draw(to_draw, weights, "_u", "_new")
     kept = drawn.where(~F.col("_hit")).withColumn("_new", F.col("token"))
+    picked = picked.withColumn("_new", F.coalesce("_new", "token"))  # all words weigh nothing: they stay
     both = picked.select("doc_id", "pos", "token", "_new").unionByName(kept.select("doc_id", "pos", "token", "_new"))
     return both.select("doc_id", F.col("pos").cast("int"), "token", F.col("_new").alias("new_token"))
 
@@ -385,7 +392,7 @@ def build_supervised_shards(spark: SparkSession, folder: str, profile: str = "am
                             seed: int = 17) -> DataFrame:
     """Balanced labelled subset, encoded to length L, written as shuffled capped shards."""
     out = out or dataset_path(spark, folder, "build_supervised_shards", profile)
-    subset = balanced_label_subset(spark, folder, profile, size)
+    subset = balanced_label_subset(spark, folder, profile, size, with_text=True)
     d = profile_docs(spark, folder, profile).join(subset.select("doc_id", "order"), "doc_id")
     vocab = text_vocab(spark, folder)
     ids = special_ids(vocab)
@@ -421,6 +428,7 @@ def build_augmented_pairs(spark: SparkSession, folder: str, temperature: float =
             F.max(F.when(F.col("field") == "text_a", F.col("new_text"))).alias("a"),
             F.max(F.when(F.col("field") == "text_b", F.col("new_text"))).alias("b"),
             F.max(F.when(F.col("field") == "text_a", F.col("replaced"))).alias("replaced_a"),
+            F.max(F.when(F.col("field") == "text_b", F.col("replaced"))).alias("replaced_b"),
         ).withColumn("copy", F.lit(c))
         pairs = wide if pairs is None else pairs.unionByName(wide)
     # originals (copy -1) and every augmented copy share one encoding pass
@@ -443,7 +451,8 @@ def build_augmented_pairs(spark: SparkSession, folder: str, temperature: float =
     res.write.mode("overwrite").partitionBy("aug_op", "copy", "worker").parquet(out)
     back = spark.read.parquet(out)
     if report is not None:
-        report["replaced_share"] = back.agg(F.avg(F.col("replaced_a").cast("double"))).first()[0]
+        fields = pairs.select(F.explode(F.array("replaced_a", "replaced_b")).alias("replaced"))
+        report["replaced_share"] = fields.agg(F.avg(F.col("replaced").cast("double"))).first()[0]
     return back.select("doc_id", "aug_op", F.col("copy").cast("int"), "replaced_a", "ori_input_ids",
                        "ori_input_mask", "aug_input_ids", "aug_input_mask")
 
@@ -574,8 +583,12 @@ def read_document_folders(spark: SparkSession, root: str, splits: list[str] | No
     label folders simply contribute nothing.
     """
     pattern = f"{root}/{{{','.join(splits)}}}/*/*" if splits else f"{root}/*/*/*"
-    files = spark.read.text(pattern).select(
-        F.col("value").alias("content"), F.col("_metadata.file_path").alias("_p"))
+    text = spark.read.text(pattern)
+    # a scan passes over empty files, so the names come from its file listing
+    listed = spark.createDataFrame([(name,) for name in text.inputFiles()], "_p string")
+    read = text.select(F.col("value").alias("content"), F.col("_metadata.file_path").alias("_p"))
+    plain = F.regexp_replace("_p", "^([a-z0-9]+):/+", "$1:/")  # the listing writes fewer slashes
+    files = listed.withColumn("_p", plain).join(read.withColumn("_p", plain), "_p", "left").select(F.coalesce("content", F.lit("")).alias("content"), "_p")
     return files.select(
         F.regexp_extract("_p", r"/([^/]+)/[^/]+/[^/]+$", 1).alias("split"),
         F.regexp_extract("_p", r"/([^/]+)/[^/]+$", 1).alias("label"),
@@ -586,14 +599,14 @@ def manifest_selection(spark: SparkSession, root: str, manifest: DataFrame, stri
                        report: dict | None = None) -> DataFrame:
     """Documents named in ``manifest (position, id)`` from ``root/<split>/<label>/<id>`` files.
 
-    Missing label folders are simply absent from the listing; names without a
-    file are reported, and fail the job when ``strict``.
+    Missing label folders are simply absent from the listing; ``report`` gets the
+    names without a file as a table and their number, which fails the job when ``strict``.
     """
     files = read_document_folders(spark, root).select("id", "label", "content")
     missing = manifest.join(files.select("id"), "id", "left_anti")
     n_missing = missing.count()
     if report is not None:
-        report["missing"] = [r["id"] for r in missing.orderBy("position").limit(1000).collect()]
+        report["missing"] = missing
         report["n_missing"] = n_missing
     if strict and n_missing:
         raise FileNotFoundError(f"{n_missing} manifest names have no file")

@@ -211,7 +211,7 @@ def semi_supervised_total_loss(spark: SparkSession, folder: str, t: float = 1.0,
     return spark.createDataFrame([(float(s), float(u), float(s + coeff * u))], "sup double, unsup double, total double")
 
 
-def class_weight_search(spark: SparkSession, folder: str, model: str = "joint-18750", max_rounds: int = 50) -> DataFrame:
+def class_weight_search(spark: SparkSession, folder: str, model: str = "joint-18750") -> DataFrame:
     """Greedy per-class multipliers on age probabilities that raise dev accuracy.
 
     Each class step scores all 200 candidate values in one job (candidates
@@ -233,7 +233,7 @@ def class_weight_search(spark: SparkSession, folder: str, model: str = "joint-18
 
     best = correct(w)
     rounds = 0
-    while rounds < max_rounds:
+    while True:  # each round but the last one gets more users right, so this ends
         rounds += 1
         gained = False
         for c in range(10):
@@ -326,7 +326,8 @@ def merge_prediction_shards(spark: SparkSession, folder_path: str, out: str,
         for c in columns])
     write_csv(merged.coalesce(1) if single_file else merged, out)
     if report is not None:
-        report["repeated_users"] = merged.groupBy("user_id").count().where(F.col("count") > 1).count()
+        report["repeated"] = merged.groupBy("user_id").count().where(F.col("count") > 1)
+        report["repeated_users"] = report["repeated"].count()
     return merged
 
 

@@ -14,7 +14,7 @@ from seqtide.functions.text import fold_digits as _fold
 from seqtide.operators import tagging as tg
 from seqtide.operators.vectors import parse_vectors, vector_forms
 from seqtide.operators.vocab import broadcast_bounded, special_ids, vocab_table
-from seqtide.plans.ordering import global_rank, materialize, ordered_scan
+from seqtide.plans.ordering import global_rank, materialize, ordered_scan, rank_within
 from seqtide.session import dataset_path
 from seqtide.sources.tables import read_table
 from seqtide.sources.tagged import read_numbered_lines, tagged_sentences
@@ -80,7 +80,7 @@ def extend_vocab_pretrained(spark: SparkSession, folder: str) -> DataFrame:
     counts = s.where(F.col("split") == "train").groupBy(F.col("token").alias("item")).agg(
         F.count(F.lit(1)).alias("freq"))
     pre = read_table(spark, folder, "vector_lines").select(
-        F.element_at(F.array_remove(F.split("line", r"\s+", -1), ""), 1).alias("_form")).where(
+        F.try_element_at(F.array_remove(F.split("line", r"\s+", -1), ""), F.lit(1)).alias("_form")).where(
         F.col("_form").isNotNull()).distinct()
     cand = s.where(F.col("split").isin("dev", "test")).select(F.col("token").alias("item")).distinct().join(
         counts.select("item"), "item", "left_anti")
@@ -208,23 +208,38 @@ def gold_sentences(spark: SparkSession, folder: str) -> DataFrame:
     return e.join(gold_ok.where("_ok"), "sent_id", "left_semi")
 
 
+def labelled_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Emission rows with a gold tag, also those of partly labelled sentences."""
+    return emissions(spark, folder).where(F.col("gold_tag").isNotNull())
+
+
+def _by_place(tagged: DataFrame) -> DataFrame:
+    """``pos`` kept as ``_at`` and replaced by the row's place in its sentence, as positions may have gaps."""
+    placed = rank_within(tagged, ["sent_id"], ["pos"], "_place")
+    return materialize(placed.withColumnsRenamed({"pos": "_at", "_place": "pos"}))
+
+
 def _name(c: F.Column) -> F.Column:
     return F.element_at(tg.tag_names_array(), c + 1)
 
 
 def tag_scheme_back_to_iob2(spark: SparkSession, folder: str) -> DataFrame:
-    g = gold_sentences(spark, folder).withColumn("iobes", _name(F.col("gold_tag")))
+    g = labelled_tokens(spark, folder).withColumn("iobes", _name(F.col("gold_tag")))
     return g.select("sent_id", "pos", "iobes", tg.iobes_to_iob2(F.col("iobes")).alias("iob2"))
 
 
 def tag_scheme_iobes(tagged: DataFrame) -> DataFrame:
     """IOB2 tags ``(sent_id, pos, iob2)`` rewritten to IOBES."""
-    return tg.to_iobes(tagged, ["sent_id"], "iob2", "iobes").select("sent_id", "pos", "iob2", "iobes")
+    return tg.to_iobes(_by_place(tagged), ["sent_id"], "iob2", "iobes").select("sent_id", F.col("_at").alias("pos"), "iob2", "iobes")
 
 
 def tag_chunk_spans(spark: SparkSession, folder: str) -> DataFrame:
-    g = gold_sentences(spark, folder).withColumn("tag", _name(F.col("gold_tag")))
-    return tg.chunk_spans(g, ["sent_id"], "tag").select("sent_id", "start", "end", "type")
+    g = _by_place(labelled_tokens(spark, folder).select("sent_id", "pos", _name(F.col("gold_tag")).alias("tag")))
+    spans = tg.chunk_spans(g, ["sent_id"], "tag")
+    at = g.select("sent_id", F.col("pos").alias("start"), F.col("_at").alias("_first"))
+    last = g.select("sent_id", (F.col("pos") + 1).alias("end"), (F.col("_at") + 1).alias("_end"))
+    return spans.join(at, ["sent_id", "start"]).join(last, ["sent_id", "end"]).select(
+        "sent_id", F.col("_first").alias("start"), F.col("_end").cast("int").alias("end"), "type")
 
 
 def length_bucketed_batches(spark: SparkSession, folder: str, batch_size: int = 20) -> DataFrame:
@@ -400,9 +415,7 @@ FROM r
 """
 
 TAG_SCHEME_BACK_TO_IOB2_SQL = f"""
-WITH g AS (SELECT * FROM tag_emissions
-           WHERE sent_id NOT IN (SELECT sent_id FROM tag_emissions WHERE gold_tag IS NULL)),
-n AS (SELECT sent_id, pos, ({_NAMES_SQL})[gold_tag + 1] AS iobes FROM g)
+WITH n AS (SELECT sent_id, pos, ({_NAMES_SQL})[gold_tag + 1] AS iobes FROM tag_emissions WHERE gold_tag IS NOT NULL)
 SELECT sent_id, pos, iobes,
        CASE WHEN iobes LIKE 'S-%' THEN 'B-' || substr(iobes, 3)
             WHEN iobes LIKE 'E-%' THEN 'I-' || substr(iobes, 3) ELSE iobes END AS iob2

@@ -163,7 +163,7 @@ def reference_tokenizer_encoding(spark: SparkSession, folder: str, L: int = 256)
     Case is kept; control characters are dropped; each CJK ideograph and each
     punctuation character is a token; every word is then split into WordPiece
     pieces of the ad vocabulary; the first L-2 pieces sit between [CLS] and
-    [SEP], zero-padded to L.
+    [SEP], zero-padded to L.  Segment ids are 0 but for the closing [SEP], which has a 1.
     """
     from seqtide.functions.text import clean_for_words
     from seqtide.operators.vocab import wordpiece_docs
@@ -177,8 +177,9 @@ def reference_tokenizer_encoding(spark: SparkSession, folder: str, L: int = 256)
     pieces = pieces.withColumn("_p", truncate(F.col("_p"), L - 2))
     looked = lookup_ids(pieces, ["user_id"], "_p", vocab, ids["[UNK]"], "_ids")
     cols = layout(F.col("_ids"), None, L, ids["[CLS]"], ids["[SEP]"])
+    looked = looked.withColumn("used", F.size("_ids") + 2)
     return looked.select("user_id", cols["input_ids"].alias("input_ids"), cols["input_mask"].alias("input_mask"),
-                         F.array_repeat(F.lit(0), L).alias("segment_ids"))
+                         F.expr(f"transform(sequence(1, {L}), i -> int(i = used))").alias("segment_ids"))
 
 
 # ---------------------------------------------------------- reference SQL
