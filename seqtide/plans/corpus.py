@@ -297,7 +297,7 @@ def replacement_distribution(spark: SparkSession, folder: str, profile: str = "a
 def token_replace_probability(spark: SparkSession, folder: str, profile: str = "amazon-2",
                               token_prob: float = 0.3) -> DataFrame:
     positions, n = _positions(spark, folder, profile)
-    stats = aug.term_statistics(positions, n)
+    stats = materialize(aug.term_statistics(positions, n))
     probs = aug.replace_probability(positions, stats, token_prob)
     return probs.select("doc_id", F.col("pos").cast("int"), "token", "prob")
 
@@ -317,7 +317,9 @@ def uniform_word_replacement(spark: SparkSession, folder: str, profile: str = "a
     hit = (F.col("_flen") >= 3) & (uniform(seed, "unif-hit", F.col("doc_id"), F.col("field"), F.col("fpos")) < p)
     pick = F.floor(uniform(seed, "unif-pick", F.col("doc_id"), F.col("field"), F.col("fpos")) * v).cast("int")
     drawn = pos.withColumn("_hit", hit).withColumn("_pick", F.when(F.col("_hit"), pick))
-    joined = drawn.join(vocab.select(F.col("id").alias("_pick"), F.col("token").alias("_new")), "_pick", "left")
+    words = vocab.select(F.col("id").alias("_pick"), F.col("token").alias("_new"))
+    # only replaced positions are joined, so the others never meet on one empty key
+    joined = drawn.where("_hit").join(words, "_pick", "left").unionByName(drawn.where("not _hit").withColumn("_new", F.lit(None).cast("string")))
     return joined.select(
         "doc_id", "field", F.col("fpos").cast("int").alias("pos"), "token",
         F.when(F.col("_hit"), F.col("_new")).otherwise(F.col("token")).alias("new_token"),
@@ -328,7 +330,7 @@ def tfidf_word_replacement(spark: SparkSession, folder: str, profile: str = "ama
                            p: float = 0.3, seed: int = 13) -> DataFrame:
     """Replace uninformative words more often, drawing replacements by TF-IDF gap weight."""
     positions, n = _positions(spark, folder, profile)
-    stats = aug.term_statistics(positions, n)
+    stats = materialize(aug.term_statistics(positions, n))
     probs = aug.replace_probability(positions, stats, p)
     key = (F.col("doc_id"), F.col("pos"))
     hit = uniform(seed, "tfidf-hit", *key) < F.least(F.col("prob"), F.lit(1.0))

@@ -8,22 +8,20 @@ one task, and a window per document puts a hot document into one task.
 ``ordered_scan`` instead range-partitions on the order, pins the ranges by
 writing them with their range id to the shared work folder, totals each range
 (one small row per range reaches the driver), and finishes with a window per
-(range, segment) plus the carried-in totals of the ranges before it.  Work per task is bounded by the range size,
-whatever the key skew, and only the order columns must be unique.
+(range, segment) plus the totals of the ranges before it, which come in by a
+broadcast join with one row per range.  Work per task is bounded by the range
+size, whatever the key skew, and only the order columns must be unique.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seqtide.session import fresh_path
 
 
-def _lit_array(values, cast: str = "long") -> Column:
-    return F.array(*[F.lit(v) for v in values]).cast(f"array<{cast}>")
-
-
 def ordered_scan(
     df: DataFrame,
     order_cols: list[str],
@@ -100,36 +98,30 @@ def ordered_scan(
             prev_out = tail
         prev = p
 
-    size = (max(stats) + 1) if stats else 1
-    first_of = {p: stats[p]["_first"] for p in stats}
-
-    def carry_col(name: str) -> Column:
-        arr = [carry.get(p, {}).get(name, 0) for p in range(size)]
-        return F.element_at(_lit_array(arr), F.col("_part") + 1)
-
-    # rows of a range's first segment take the carried totals
-    if segment_cols:
-        firsts = F.array(*[
-            F.struct(*[
-                F.lit(v).cast(ranged.schema[c].dataType).alias(c)
-                for v, c in zip(first_of.get(p, [None] * len(segment_cols)), segment_cols)
-            ])
-            for p in range(size)
-        ])
-        in_first = F.element_at(firsts, F.col("_part") + 1) == F.struct(*[F.col(c).alias(c) for c in segment_cols])
-    else:
-        in_first = F.lit(True)
+    # one row per range: its first segment, whose rows take the totals carried in
+    fields = [T.StructField("_part", T.IntegerType())]
+    fields += [T.StructField(f"_s_{c}", ranged.schema[c].dataType) for c in segment_cols]
+    fields += [T.StructField(f"_c{k}", T.LongType()) for k in names]
+    carried = spark.createDataFrame(
+        [(p, *(stats[p]["_first"] if segment_cols else ()), *(carry[p][k] for k in names)) for p in stats], T.StructType(fields))
+    ranged = ranged.join(F.broadcast(carried), "_part", "left")
+    in_first = F.struct(*[F.col(c).alias(c) for c in segment_cols]) == F.struct(
+        *[F.col(f"_s_{c}").alias(c) for c in segment_cols]) if segment_cols else F.lit(True)
+
+    def carry_in(name: str) -> Column:
+        return F.when(in_first, F.coalesce(F.col(f"_c{name}"), F.lit(0))).otherwise(F.lit(0))
+
     w = Window.partitionBy("_part", *segment_cols).orderBy(*order_cols)
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = ranged
     cols = {}
     if rank:
-        cols[rank] = (F.row_number().over(w) - 1) + F.when(in_first, carry_col("_n")).otherwise(F.lit(0))
+        cols[rank] = (F.row_number().over(w) - 1) + carry_in("_n")
     for name, fcol in zip(counters, flags):
         running = F.sum(fcol).over(frame) - F.col(fcol)
-        cols[name] = running + F.when(in_first, carry_col(fcol)).otherwise(F.lit(0))
+        cols[name] = running + carry_in(fcol)
     out = out.withColumns(cols)
-    return out.drop("_part", *flags.keys())
+    return out.drop(*flags.keys(), *(f.name for f in fields))
 
 
 def global_rank(df: DataFrame, order_cols: list[str], name: str = "rn", totals: dict | None = None) -> DataFrame:

@@ -105,7 +105,7 @@ def token_ids_lookup(spark: SparkSession, folder: str, mode: str = "lenient") ->
 
 def mask_singletons(spark: SparkSession, folder: str, p: float = 0.5, seed: int = 29) -> DataFrame:
     train = valid_sentences(spark, folder).where(F.col("split") == "train")
-    counts = train.groupBy("token").agg(F.count(F.lit(1)).alias("_c"))
+    counts = materialize(train.groupBy("token").agg(F.count(F.lit(1)).alias("_c")))
     j = train.join(counts, "token")
     single = F.col("_c") == 1
     draw = uniform(seed, "singleton", F.col("doc_id"), F.col("sent"), F.col("pos"))

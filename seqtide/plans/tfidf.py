@@ -16,7 +16,7 @@ from seqtide.functions.text import PUNCT_CLASS, PY_WS, nz, single_space_pieces,
 from seqtide.operators.sequences import DAY_SEPARATOR, remove_stop_tokens, truncate
 from seqtide.operators.encode import layout
 from seqtide.operators.vocab import lookup_ids, special_ids, vocab_table
-from seqtide.plans.ordering import global_rank
+from seqtide.plans.ordering import global_rank, materialize
 from seqtide.plans.users import users
 from seqtide.session import dataset_path
 from seqtide.sources.tables import read_table
@@ -50,7 +50,7 @@ def bounded_term_vocabulary(spark: SparkSession, folder: str, min_df: int = 256,
 def tfidf(docs: DataFrame, key: str, text: str, min_df: int, max_df: float) -> DataFrame:
     """(key, term, weight): smoothed TF-IDF over kept terms, L2-normalized per document."""
     dfs, n = term_df(docs, text)
-    kept = bounded(dfs, n, min_df, max_df)
+    kept = materialize(bounded(dfs, n, min_df, max_df))  # a saved side lets Spark split frequent terms in the join
     counts = docs.select(key, F.explode(terms(F.col(text))).alias("term")).groupBy(key, "term").agg(
         F.count(F.lit(1)).alias("c"))
     j = counts.join(kept, "term")
@@ -74,8 +74,8 @@ def prune_sequences(d: DataFrame, min_df: int, max_df: float) -> tuple[DataFrame
     cleaned = d.select("user_id", "split", remove_stop_tokens("text").alias("text"))
     dfs, n = term_df(cleaned)
     kept = bounded(dfs, n, min_df, max_df)
-    keep_set = kept.select(F.col("term").alias("_p")).unionByName(
-        d.sparkSession.createDataFrame([(DAY_SEPARATOR,)], "_p string")).distinct().withColumn("_k", F.lit(True))
+    keep_set = materialize(kept.select(F.col("term").alias("_p")).unionByName(
+        d.sparkSession.createDataFrame([(DAY_SEPARATOR,)], "_p string")).distinct().withColumn("_k", F.lit(True)))
     pieces = cleaned.select("user_id", "split", F.posexplode_outer(single_space_pieces("text")).alias("_i", "_p"))
     marked = pieces.join(keep_set, "_p", "left")
     regrouped = marked.groupBy("user_id", "split").agg(
@@ -105,7 +105,7 @@ def top_keywords(spark: SparkSession, folder: str, threshold: float = 0.2, k: in
     n = d.count()
     toks = d.select("user_id", F.explode(ws_tokens("text")).alias("token"))
     counts = toks.groupBy("user_id", "token").agg(F.count(F.lit(1)).alias("c"))
-    dfs = counts.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    dfs = materialize(counts.groupBy("token").agg(F.count(F.lit(1)).alias("df")))
     j = counts.join(dfs, "token").withColumn("_s", F.col("c") * F.log2(F.lit(float(n)) / F.col("df")))
     norm = F.sqrt(F.sum(F.col("_s") * F.col("_s")).over(Window.partitionBy("user_id")))
     j = j.withColumn("score", F.col("_s") / norm).where((F.col("_s") != 0) & (F.col("score") > threshold))
