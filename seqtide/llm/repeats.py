@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqtide.llm.words import CHUNK, mix, text_chunks
@@ -208,20 +208,20 @@ def without_repeats(docs: DataFrame, length: int = 400, as_text: bool = False) -
     keyed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc_id"), F.hash(text).alias("text_hash"), text.alias("text"))
     texts = keyed.drop("row")
 
-    bucket = Window.partitionBy("gram")
-    ordered = bucket.orderBy("whole")
-    runs = (texts.mapInArrow(_anchored_runs(length), "doc_id long, text_hash int, start long, n int, gram long, whole long")
-            .withColumns({"before": F.lag("whole").over(ordered), "after": F.lead("whole").over(ordered)})
-            .where("before is not null or after is not null")
-            .withColumns({"varied": F.min("whole").over(bucket) != F.max("whole").over(bucket), "runs": F.count("*").over(bucket)})
-            .select("doc_id", "text_hash", "start", "n", "gram", "runs",
-                    F.expr("coalesce(whole = before, false) or coalesce(whole = after, false)").alias("settled"),
-                    F.expr("varied and not coalesce(whole = before, false)").alias("refine"))
-            .where("settled or refine"))
-    runs = ws.save(runs)
+    # both sides of these joins are saved, so Spark can split a bucket that holds much of the collection
+    found = ws.save(texts.mapInArrow(_anchored_runs(length), "doc_id long, text_hash int, start long, n int, gram long, whole long"))
+    grams = ws.save(found.groupBy("gram").agg(F.count("*").alias("runs"), (F.min("whole") != F.max("whole")).alias("varied")).where("runs > 1"))
+    runs = ws.save(found.join(grams, "gram"))
+    ws.drop(found)
+    varied = runs.where("varied")
+    wholes = ws.save(varied.groupBy("gram", "whole").agg(
+        F.count("*").alias("times"), F.min("runs").alias("runs"), F.min(F.struct("doc_id", "text_hash", "start", "n")).alias("first")))
+    settled = runs.where("not varied").drop("runs", "varied").unionByName(
+        varied.drop("runs", "varied").join(wholes.where("times > 1").select("gram", "whole"), ["gram", "whole"]))
 
     # of runs with the same reach, one stands for all
-    reach = ws.save(texts.join(runs.where("refine"), ["doc_id", "text_hash"])
+    refine = ws.save(wholes.select("first.*", "gram", "runs", (F.col("times") > 1).alias("settled")))
+    reach = ws.save(texts.join(refine.where("runs > 1"), ["doc_id", "text_hash"])
                     .select("doc_id", "text_hash", "start", "n", "gram", "runs", "settled",
                             F.substring(F.col("text").cast("binary"), (F.col("start") + 1).cast("int"), F.col("n") + (length - 1)).alias("reach"))
                     .dropDuplicates(["gram", "doc_id", "text_hash", "start"]))
@@ -232,7 +232,7 @@ def without_repeats(docs: DataFrame, length: int = 400, as_text: bool = False) -
         _single_positions(length), "doc_id long, text_hash int, start long, settled boolean, string long")
     twice = ws.save(single.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string"))
     large = single.where("not settled").join(twice, "string").select("doc_id", "text_hash", "start", (F.col("start") + length).alias("stop"))
-    whole = runs.where("settled").select("doc_id", "text_hash", "start", (F.col("start") + F.col("n") + (length - 1)).alias("stop"))
+    whole = settled.select("doc_id", "text_hash", "start", (F.col("start") + F.col("n") + (length - 1)).alias("stop"))
 
     found = (whole.unionByName(small).unionByName(large).groupBy("doc_id", "text_hash")
              .agg(F.collect_list(F.struct("start", "stop")).alias("found")))
