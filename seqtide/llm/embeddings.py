@@ -53,6 +53,7 @@ def _compared(threshold: float):
     """Links and the smallest linked vector of each vector, within two tiles whose rows follow each other."""
 
     def compare(same_tile: bool, tile: np.ndarray, ids: np.ndarray, copies: np.ndarray, x: np.ndarray) -> pa.RecordBatch:
+        x = x / np.abs(x).max(axis=1, keepdims=True)  # so that no square over- or underflows
         x = x / np.linalg.norm(x, axis=1, keepdims=True)
         order = np.argsort(ids)
         tile, ids, copies, x = tile[order], ids[order], copies[order], x[order]

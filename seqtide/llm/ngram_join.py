@@ -118,8 +118,11 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     profile = ws.save(texts.mapInArrow(_profile(n, percent), "doc_id long, n_shingles long, set_a long, set_b long, prefixes array<long>"))
     sets = ws.save(profile.drop("prefixes"))
+    # one member for each different set, so that any number of copies brings each prefix once
+    first = ws.save(sets.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
+                    .agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n")))
 
-    shared = (profile.where("doc_id is not null").select("doc_id", F.explode("prefixes").alias("prefix"))
+    shared = (profile.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", F.explode("prefixes").alias("prefix"))
               .withColumn("low", F.min("doc_id").over(Window.partitionBy("prefix"))).where("doc_id <> low")
               .groupBy("doc_id", F.col("prefix").bitwiseAND(4095).alias("spared"), "low").agg(F.count("*").alias("times")))
     # Of its groups, a document passes over those with the least in common, up to the number that linked ones can spare:
@@ -130,9 +133,6 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     merged = ws.save(components(ws, grouped))
     ws.drop(profile)
 
-    # one member for each different set
-    first = ws.save(sets.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
-                    .agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n")))
     # members of a group only meet those of a similar size: each goes to its own size class and to those its smaller partners are in
     band = lambda size: f"cast(floor(ln({size}) / ln(1.34)) as int)"
     members = ws.save(merged.unionByName(merged.select(F.col("root").alias("node"), "root").distinct())

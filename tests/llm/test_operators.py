@@ -133,6 +133,12 @@ def test_vector_links_equal_double_precision(spark, monkeypatch, tile):
     assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in found} == {(k, len(near.get(k, [])), root[k], root[k] == k) for k in root}
 
 
+def test_vector_length_does_not_matter(spark):
+    rows = [(1, [1e200, 1e200]), (2, [1.0, 1.0]), (3, [1e-200, 1e-200]), (4, [1e-200, -1e-200])]
+    found = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 0, 4)}
+
+
 @pytest.mark.parametrize("weights", [None, {"s0": 3.0, "s1": 1.0}])
 def test_mixture_keeps_every_row_in_its_window(docs, weights):
     found = mixing.mixed(docs, weights).select("row.*", "slot", "due_from", "due_by").collect()
