@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, _parse_datatype_string
 
 from seqtide.functions import text as tx
 from seqtide.functions.draws import uniform
@@ -616,25 +617,36 @@ def manifest_selection(spark: SparkSession, root: str, manifest: DataFrame, stri
 
 
 ENCODED_SCHEMA = "user_id bigint, input_ids array<int>, input_mask array<int>"
+PAIRED_SCHEMA = "doc_id bigint, " + ", ".join(f"{form}_{part} array<int>" for form in ("ori", "aug") for part in ("input_ids", "input_mask", "input_type_ids"))
 
 
-def encoded_set_scan(spark: SparkSession, root: str, length: int = 256, report: dict | None = None) -> DataFrame:
-    """Read encoded shards with the fixed schema; keep rows whose arrays have the fixed length.
+def fixed_length_shards(spark: SparkSession, root: str, schema: str, length: int, report: dict | None = None) -> DataFrame:
+    """Rows of encoded shards whose arrays all have the fixed length; the others are counted in ``report``.
 
     Shards are first read with merged schemas so that any shard whose columns
     or types differ fails the job instead of reading as nulls.
     """
-    from pyspark.sql.types import _parse_datatype_string
-
-    expected = _parse_datatype_string(ENCODED_SCHEMA)
+    expected = _parse_datatype_string(schema)
     found = spark.read.option("mergeSchema", "true").parquet(root).schema
     if {f.name: f.dataType for f in found.fields} != {f.name: f.dataType for f in expected.fields}:
-        raise ValueError(f"encoded shards do not match {ENCODED_SCHEMA}: {found.simpleString()}")
+        raise ValueError(f"encoded shards do not match {schema}: {found.simpleString()}")
     rows = spark.read.schema(expected).parquet(root)
-    ok = (F.size("input_ids") == length) & (F.size("input_mask") == length)
+    arrays = [f.name for f in expected.fields if isinstance(f.dataType, ArrayType)]
+    ok = F.forall(F.array(*[F.coalesce(F.array_size(c), F.lit(-1)) for c in arrays]), lambda n: n == length)
     if report is not None:
         report["wrong_length"] = rows.where(~ok).count()
-    return rows.where(ok).select("user_id", F.size(F.filter("input_ids", lambda x: x != 0)).cast("int").alias("n_real"))
+    return rows.where(ok)
+
+
+def encoded_set_scan(spark: SparkSession, root: str, length: int = 256, report: dict | None = None) -> DataFrame:
+    """Users of an encoded labelled set, with the number of ids that aren't padding."""
+    rows = fixed_length_shards(spark, root, ENCODED_SCHEMA, length, report)
+    return rows.select("user_id", F.size(F.filter("input_ids", lambda x: x != 0)).cast("int").alias("n_real"))
+
+
+def encoded_pair_scan(spark: SparkSession, root: str, length: int = 128, report: dict | None = None) -> DataFrame:
+    """Original and augmented encodings of unlabelled documents, as consistency training reads them."""
+    return fixed_length_shards(spark, root, PAIRED_SCHEMA, length, report)
 
 
 # ---------------------------------------------------------- reference SQL

@@ -8,6 +8,7 @@ the weight search) reach the driver.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -214,9 +215,11 @@ def semi_supervised_total_loss(spark: SparkSession, folder: str, t: float = 1.0,
 def class_weight_search(spark: SparkSession, folder: str, model: str = "joint-18750") -> DataFrame:
     """Greedy per-class multipliers on age probabilities that raise dev accuracy.
 
-    Each class step scores all 200 candidate values in one job (candidates
-    exploded per user, correct counts summed per candidate); integer counts are
-    compared, so ties resolve to the smallest value as in a sequential scan.
+    With the other weights fixed, a user's decision turns to the class at one
+    candidate value and stays there.  Users are counted by that value, and running
+    sums over at most 201 counts give the correct decisions for every candidate.
+    Integer counts are compared, so ties resolve to the smallest value as in a
+    sequential scan.
     """
     dev = dev_train_users(spark, folder).where(F.col("role") == "dev").select("user_id", (F.col("age") - 1).alias("a"))
     p = clean_scores(spark, folder).where((F.col("model") == model) & (F.col("task") == "age")).select("user_id", "scores")
@@ -237,14 +240,19 @@ def class_weight_search(spark: SparkSession, folder: str, model: str = "joint-18
         rounds += 1
         gained = False
         for c in range(10):
-            warr = F.array(*[F.lit(x) for x in w])
-            per = data.select("scores", "a", F.explode(F.array(*[F.lit(v) for v in cands])).alias("v"))
-            prod = F.transform("scores", lambda s, i: s * F.when(i == c, F.col("v")).otherwise(F.element_at(warr, i + 1)))
-            pred = F.array_position(prod, F.array_max(prod)) - 1
-            counts = {r["v"]: r["k"] for r in per.groupBy("v").agg(F.count_if(pred == F.col("a")).alias("k")).collect()}
-            top = max(counts.values()) if counts else 0
+            others = F.transform("scores", lambda s, i: F.when(i != c, s * F.element_at(F.array(*[F.lit(x) for x in w]), i + 1)))
+            rest = data.select("a", F.element_at("scores", c + 1).alias("own"), others.alias("others")).select(
+                "a", "own", F.array_max("others").alias("high"), (F.array_position("others", F.array_max("others")) - 1).alias("rival"))
+            wins = lambda v: (F.col("own") * v > F.col("high")) | ((F.col("own") * v == F.col("high")) & (F.col("rival") > c))
+            turns = F.size(F.filter(F.array(*[F.lit(v) for v in cands]), lambda v: ~wins(v)))
+            right = np.zeros((2, len(cands) + 1), dtype=np.int64)
+            for r in rest.groupBy(turns.alias("k")).agg(F.count_if(F.col("a") == c).alias("own"), F.count_if(F.col("a") == F.col("rival")).alias("rival")).collect():
+                right[:, r["k"]] = r["own"], r["rival"]
+            # candidate k decides for the class where a user turns at k or before, else for the rival
+            counts = (np.cumsum(right[0]) + right[1].sum() - np.cumsum(right[1]))[:-1]
+            top = int(counts.max())
             if top > best:
-                w[c] = min(v for v in cands if counts.get(v, 0) == top)
+                w[c] = cands[int(np.argmax(counts))]
                 best = top
                 gained = True
         if not gained:

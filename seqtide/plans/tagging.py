@@ -4,6 +4,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,7 +77,11 @@ def char_tag_vocabularies(spark: SparkSession, folder: str, out: str | None = No
     return _saved(spark, out, lambda: char_tag_maps(valid_sentences(spark, folder)))
 
 
-def extend_vocab_pretrained(spark: SparkSession, folder: str) -> DataFrame:
+def extend_vocab_pretrained(spark: SparkSession, folder: str, every: bool = False) -> DataFrame:
+    """Training tokens by frequency, extended by tokens that have a pretrained vector.
+
+    Only dev and test tokens are added, or with ``every`` all pretrained tokens.
+    """
     s = valid_sentences(spark, folder)
     counts = s.where(F.col("split") == "train").groupBy(F.col("token").alias("item")).agg(
         F.count(F.lit(1)).alias("freq"))
@@ -85,8 +91,9 @@ def extend_vocab_pretrained(spark: SparkSession, folder: str) -> DataFrame:
     cand = s.where(F.col("split").isin("dev", "test")).select(F.col("token").alias("item")).distinct().join(
         counts.select("item"), "item", "left_anti")
     forms = cand.select("item", F.explode(vector_forms(F.col("item"))).alias("_form"))
-    added = forms.join(broadcast_bounded(pre), "_form", "left_semi").select("item").distinct().withColumn(
-        "freq", F.lit(0).cast("long"))
+    added = (pre.select(F.col("_form").alias("item")).join(counts, "item", "left_anti") if every
+             else forms.join(broadcast_bounded(pre), "_form", "left_semi").select("item").distinct())
+    added = added.withColumn("freq", F.lit(0).cast("long"))
     ranked = ranked_items(counts.unionByName(added), "item", 2)
     return reserved(spark, "item").unionByName(ranked)
 
@@ -154,13 +161,10 @@ def prepare_tagging_corpus(spark: SparkSession, folder: str, out: str | None = N
 def rewrite_phrases(spark: SparkSession, folder: str) -> DataFrame:
     pairs_df = read_table(spark, folder, "rewrite_pairs")
     latest = pairs_df.groupBy("source").agg(F.max_by("target", "entry_no").alias("target"))
-    if latest.count() > 1_000_000:
-        raise ValueError("phrase dictionary too large to ship to every task")
-    pairs = {r["source"]: r["target"] for r in latest.collect()}
     s = valid_sentences(spark, folder)
     texts = s.groupBy(*SENT_KEYS).agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("_t")).select(
         *SENT_KEYS, F.array_join(F.transform("_t", lambda x: x["token"]), "").alias("text"))
-    return tg.rewrite_texts(texts, SENT_KEYS, pairs)
+    return tg.rewrite_texts(texts, SENT_KEYS, latest)
 
 
 # ------------------------------------------------------------ vectors
@@ -176,23 +180,19 @@ def sequence_embedding(spark: SparkSession, folder: str) -> DataFrame:
     return s.join(broadcast_bounded(vec), "token", "left").select(*SENT_KEYS, "pos", "token", "vector")
 
 
-def sequence_pooling(spark: SparkSession, folder: str, mode: str = "mean") -> DataFrame:
+def sequence_pooling(spark: SparkSession, folder: str, mode: str = "mean", positions: list[int] | None = None) -> DataFrame:
+    """One vector per sentence: the mean, first or last of its tokens' vectors.
+
+    ``positions`` limits this to the tokens at these places of each sentence.
+    """
     vec = _vectors(spark, folder).select("token", "vector")
     s = valid_sentences(spark, folder)
     sent_keys = s.select(*SENT_KEYS).distinct()
-    hits = s.join(broadcast_bounded(vec), "token")
-    if mode == "mean":
-        dims = hits.select(*SENT_KEYS, "pos", F.posexplode("vector").alias("k", "v"))
-        per_dim = dims.groupBy(*SENT_KEYS, "k").agg(F.avg(F.col("v").cast("double")).alias("m"))
-        pooled = per_dim.groupBy(*SENT_KEYS).agg(F.array_sort(F.collect_list(F.struct("k", "m"))).alias("_v")).select(
-            *SENT_KEYS, F.transform("_v", lambda x: x["m"]).alias("vector"))
-    else:
-        pick = F.min_by if mode == "first" else F.max_by
-        pooled = hits.groupBy(*SENT_KEYS).agg(pick("vector", "pos").alias("_v")).select(
-            *SENT_KEYS, F.col("_v").cast("array<double>").alias("vector"))
-    found = hits.groupBy(*SENT_KEYS).agg(F.count(F.lit(1)).cast("int").alias("n_found"))
-    return sent_keys.join(found, SENT_KEYS, "left").join(pooled, SENT_KEYS, "left").select(
-        *SENT_KEYS, F.coalesce("n_found", F.lit(0)).alias("n_found"), "vector")
+    hits = (s if positions is None else s.where(F.col("pos").isin(positions))).join(broadcast_bounded(vec), "token")
+    wide = F.col("vector").cast("array<double>")
+    pick = {"mean": vector_to_array(Summarizer.mean(array_to_vector(wide))), "first": F.min_by(wide, "pos"), "last": F.max_by(wide, "pos")}[mode]
+    pooled = hits.groupBy(*SENT_KEYS).agg(F.count(F.lit(1)).cast("int").alias("n_found"), pick.alias("vector"))
+    return sent_keys.join(pooled, SENT_KEYS, "left").select(*SENT_KEYS, F.coalesce("n_found", F.lit(0)).alias("n_found"), "vector")
 
 
 # ------------------------------------------------------- emission tables

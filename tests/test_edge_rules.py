@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from seqtide.operators import augment, tagging as tg
-from seqtide.plans import corpus, tagging, tfidf
+from seqtide.plans import corpus, models, tagging, tfidf
 from seqtide.sources.tables import read_table
 
 
@@ -81,3 +81,42 @@ def test_empty_documents_are_read_and_missing_names_reported(spark, tmp_path):
     found = corpus.manifest_selection(spark, str(tmp_path), manifest, report=report).collect()
     assert {tuple(r) for r in found} == {(0, "pos_2", "pos", ""), (2, "pos_1", "pos", "good")}
     assert [r.id for r in report["missing"].collect()] == ["none"]
+
+
+def test_paired_shards_keep_rows_of_the_fixed_length(spark, tmp_path):
+    names = [c.split()[0] for c in corpus.PAIRED_SCHEMA.split(", ")[1:]]
+    rows = [(1, *[[2, 5, 3, 0]] * 6), (2, *[[2, 3]] * 6), (3, None, *[[2, 5, 3, 0]] * 5)]
+    spark.createDataFrame(rows, corpus.PAIRED_SCHEMA).write.parquet(f"{tmp_path}/good")
+    report: dict = {}
+    found = corpus.encoded_pair_scan(spark, f"{tmp_path}/good", 4, report)
+    assert [r["doc_id"] for r in found.collect()] == [1] and report == {"wrong_length": 2} and found.columns == ["doc_id", *names]
+    spark.createDataFrame(rows, corpus.PAIRED_SCHEMA).drop(names[-1]).write.parquet(f"{tmp_path}/short")
+    with pytest.raises(ValueError, match="do not match"):
+        corpus.encoded_pair_scan(spark, f"{tmp_path}/short", 4)
+
+
+def made_up_tables(spark, folder, **lines):
+    """Tables of invented tagged lines and word vectors."""
+    for name, rows in lines.items():
+        columns = "doc_id long, line_no long, split string, line string" if name == "tagged_lines" else "line_no long, line string"
+        spark.createDataFrame(rows, columns).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_pooling_takes_the_mean_of_chosen_positions(spark, tmp_path):
+    vector = lambda token, x: " ".join([token, *[str(x)] * 100])
+    made_up_tables(spark, tmp_path, tagged_lines=[(1, k, "train", f"{t} O") for k, t in enumerate("abca")],
+                   vector_lines=[(0, vector("a", 1.0)), (1, vector("b", 4.0)), (2, vector("z", 9.0))])
+    pooled = lambda **how: [(r["n_found"], r["vector"] and r["vector"][7]) for r in tagging.sequence_pooling(spark, str(tmp_path), **how).collect()]
+    assert pooled() == [(3, 2.0)]
+    assert pooled(mode="first") == [(3, 1.0)] and pooled(mode="last", positions=[0, 1]) == [(2, 4.0)]
+    assert pooled(positions=[1, 2]) == [(1, 4.0)] and pooled(positions=[2]) == [(0, None)]
+    items = lambda **how: {r["item"] for r in tagging.extend_vocab_pretrained(spark, str(tmp_path), **how).collect()}
+    assert items(every=True) - items() == {"z"}
+
+
+def test_tagger_returns_every_token_of_any_type(spark, tmp_path):
+    lines = ["x B-GENE", "y I-GENE", "z O", "", "z O", "x B-GENE", "y I-GENE"]
+    rows = [(d, k, split, line) for d, split in enumerate(["train", "train", "dev"]) for k, line in enumerate(lines)]
+    made_up_tables(spark, tmp_path, tagged_lines=rows)
+    found = models.train_neural_tagger(spark, str(tmp_path), out=f"{tmp_path}/model").orderBy("sent", "pos").collect()
+    assert [r["gold"] for r in found] == [r["pred"] for r in found] == ["B-GENE", "E-GENE", "O", "O", "B-GENE", "E-GENE"]

@@ -295,7 +295,7 @@ def test_rewrite_matches_exhaustive_choice(spark):
         pairs[src] = "".join(random.choice("子丑寅卯") for _ in src)
     texts = ["".join(random.choice(alphabet) for _ in range(random.randint(0, 12))) for _ in range(40)]
     df = spark.createDataFrame(list(enumerate(texts)), "k long, text string")
-    got = {r["k"]: r["rewritten"] for r in tg.rewrite_texts(df, ["k"], pairs).collect()}
+    got = {r["k"]: r["rewritten"] for r in tg.rewrite_texts(df, ["k"], spark.createDataFrame(list(pairs.items()), "source string, target string")).collect()}
     for k, t in enumerate(texts):
         assert got[k] == fewest_pieces(t, pairs)
 
