@@ -17,6 +17,9 @@ from seqtide.llm.workspace import Workspace
 #: Neighbours in the mixture that are written to one file.
 FILE_DOCUMENTS = 20_000
 
+#: Bytes of a shared passage: 51 short words reach it.
+PASSAGE_BYTES = 200
+
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -38,8 +41,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes passages of 400 bytes or more that occur more than once out of the texts."""
-    return repeats.without_repeats(docs, as_text=True).select("row.*", "kept").withColumns(
+    """Takes passages of over 50 words that occur more than once out of the texts, by their length in bytes."""
+    return repeats.without_repeats(docs, PASSAGE_BYTES, as_text=True).select("row.*", "kept").withColumns(
         {"text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}).select(COLUMNS)
 
 
