@@ -185,6 +185,17 @@ def test_licence_notices(spark):
     assert {tuple(r) for r in found} == {(1, "MIT", 1), (2, "all rights reserved", 0), (6, "Apache-2.0", 0)}
 
 
+def test_licence_notices_among_other_words(spark):
+    permission = next(text for name, text in licenses.TEMPLATES if text.startswith("Permission"))
+    # made-up notices
+    rows = [(1, "a\nCopyright (c) 2020 Example Ltd. All rights reserved."), (2, "This project is released under the MIT License."),
+            (3, "x\n\n" + "\n".join(" " * 60 + word for word in permission.split())), (4, "All rights reserved. Some words.\nAll rights reserved."),
+            (5, "one two " * 500 + "\nLicensed under CC BY-SA 4.0, as ever")]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).select("row.doc_id", "license", "line", "dice").collect()
+    assert sorted(tuple(r) for r in found) == [(1, "all rights reserved", 1, 1.0), (2, "MIT", 0, 1.0), (3, "MIT", 2, 1.0),
+                                               (4, "all rights reserved", 0, 1.0), (4, "all rights reserved", 1, 1.0), (5, "CC-BY-SA-4.0", 1, 1.0)]
+
+
 def test_rule_order_never_changes_the_verdict(spark, docs):
     ordered = rules.by_rejections_per_cost(docs)
     assert set(ordered) == set(rules.RULES)
