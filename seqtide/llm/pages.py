@@ -13,13 +13,13 @@ import html
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqtide.llm.workspace import Workspace
+from seqtide.plans.ordering import global_rank
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)
 |<(?P<raw>script|style|noscript|template|textarea|title|svg|math|iframe|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
@@ -36,9 +36,9 @@ _NAMED_ASIDE = re.compile(
     |newsletter|subscribe|related|recommended|pagination|pager|login|search|complementary|contentinfo)(?![a-z])""", re.I | re.X)
 
 
-def page_lines(page: str) -> tuple[list[str], list[str], bool]:
-    """Lines inside the article, lines of unknown standing, and whether the page has an article."""
-    inside, other, has_article = [], [], False
+def page_lines(page: str) -> tuple[list[str], list[bool]]:
+    """The lines of a page, and for each whether it stands in an article."""
+    lines, inside = [], []
     stack: list[tuple[str, bool, bool]] = []  # tag, within an article, within something to leave out
     parts: list[str] = []
 
@@ -46,7 +46,8 @@ def page_lines(page: str) -> tuple[list[str], list[str], bool]:
         line = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if line and not (stack and stack[-1][2]):
-            (inside if stack and stack[-1][1] else other).append(line)
+            lines.append(line)
+            inside.append(bool(stack) and stack[-1][1])
 
     at = 0
     for token in _TOKEN.finditer(page):
@@ -66,15 +67,14 @@ def page_lines(page: str) -> tuple[list[str], list[str], bool]:
         close()
         if tag not in _VOID and not token["attributes"].endswith("/"):
             article, out = stack[-1][1:] if stack else (False, False)
-            has_article |= tag in _ARTICLE
             out = out or tag in _ASIDE or tag not in ("html", "body") and bool(_NAMED_ASIDE.search(token["attributes"]))
             stack.append((tag, article or tag in _ARTICLE, out))
     parts.append(page[at:])
     close()
-    return inside, other, has_article
+    return lines, inside
 
 
-def shared_lines(lines: list[str], others: list[str]) -> set[int]:
+def shared_lines(lines: list, others: list) -> set[int]:
     """Places in ``lines`` that take part in a longest common subsequence with ``others``."""
     places = defaultdict(list)
     for k, line in enumerate(others):
@@ -97,12 +97,13 @@ def shared_lines(lines: list[str], others: list[str]) -> set[int]:
     return found
 
 
-def without_template(lines: list[str], neighbour: list[str]) -> list[str]:
-    """The lines that the neighbouring page lacks; if it has most of the text, it is a copy and says nothing."""
-    shared = shared_lines(lines, neighbour)
-    if 2 * sum(len(lines[k]) for k in shared) > sum(map(len, lines)):
-        return lines
-    return [line for k, line in enumerate(lines) if k not in shared]
+def main_text(lines: list[str], inside: list[bool], template: list[int]) -> str:
+    """The lines in an article, or else those that are not of the template."""
+    gone = set(template)
+    if 2 * sum(len(lines[k]) for k in gone) > sum(map(len, lines)):
+        gone.clear()
+    kept = [k for k in range(len(lines)) if inside[k]] or [k for k in range(len(lines)) if k not in gone]
+    return "\n".join(lines[k] for k in kept)
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -112,29 +113,38 @@ def main_texts(pages: DataFrame) -> DataFrame:
     or odd ``url`` counts as a host of its own kind.  Character references are
     decoded, white space within a line is one space, and lines go in page order.
     """
-    Workspace(pages.sparkSession)
+    ws = Workspace(pages.sparkSession)
 
-    @F.arrow_udf("struct<main: string, other: array<string>, has_article: boolean>")
-    def lines(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<lines: array<string>, inside: array<boolean>>")
+    def read(texts: pa.Array) -> pa.Array:
         found = [page_lines(t.as_py() or "") for t in texts]
-        return pa.StructArray.from_arrays([pa.array(["\n".join(f[0]) for f in found], pa.string()), pa.array([f[1] for f in found], pa.list_(pa.string())),
-                                           pa.array([f[2] for f in found], pa.bool_())], ["main", "other", "has_article"])
+        return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.list_(pa.string())), pa.array([f[1] for f in found], pa.list_(pa.bool_()))], ["lines", "inside"])
+
+    @F.arrow_udf("array<int>")
+    def shared(own: pa.Array, neighbour: pa.Array) -> pa.Array:
+        return pa.array([sorted(shared_lines(a, b or [])) for a, b in zip(own.to_pylist(), neighbour.to_pylist())], pa.list_(pa.int32()))
 
     @F.arrow_udf("string")
-    def left_over(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for own, neighbour in columns:
-            yield pa.array(("\n".join(without_template(a or [], b or [])) for a, b in zip(own.to_pylist(), neighbour.to_pylist())), pa.string())
+    def left_over(lines: pa.Array, inside: pa.Array, template: pa.Array) -> pa.Array:
+        return pa.array([main_text(a, b, c or []) for a, b, c in zip(lines.to_pylist(), inside.to_pylist(), template.to_pylist())], pa.string())
 
     url = F.lower(F.coalesce(F.col("url").cast("string"), F.lit("")))
     host = F.regexp_extract(url, r"^(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)", 1)
     path = F.regexp_extract(url, r"^(?:[a-z][a-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)", 1)
     row = F.struct(*(F.col(f"`{c}`") for c in pages.columns if c != "html"))
-    read = pages.select(row.alias("row"), host.alias("host"), path.alias("path"), lines(F.col("html").cast("string")).alias("page")).select("row", "host", "path", "page.*")
-    by_path = Window.partitionBy("host").orderBy("path", "row")
-    paired = (read.withColumns({"before": F.lag(F.struct("path", "other")).over(by_path), "after": F.lead(F.struct("path", "other")).over(by_path)})
-              .withColumn("neighbour", F.when(F.coalesce(_alike("before") >= _alike("after"), F.col("after").isNull()), F.col("before.other")).otherwise(F.col("after.other"))))
-    rest = left_over("other", "neighbour")
-    return paired.select("row", F.when(F.col("has_article"), F.col("main")).otherwise(rest).alias("text"))
+    parsed = (pages.select(row.alias("row"), host.alias("host"), path.alias("path"), read(F.col("html").cast("string")).alias("page"))
+              .select("row", "host", "path", "page.*").withColumn("content", F.xxhash64("lines")))
+
+    # neighbours are found among hashes of lines, so the texts stay where they are; copies go by their first path
+    distinct = (parsed.select("host", "path", "content", F.expr("transform(lines, x -> xxhash64(x))").alias("hashes"))
+                .groupBy("host", "content").agg(F.min("path").alias("path"), F.first("hashes").alias("hashes")))
+    ranked = ws.save(global_rank(distinct, ["host", "path", "content"], "place").select("host", "path", "content", "hashes", "place"))
+    beside = F.struct("path", "hashes")
+    paired = (ranked.join(ranked.select("host", (F.col("place") + 1).alias("place"), beside.alias("before")), ["host", "place"], "left")
+              .join(ranked.select("host", (F.col("place") - 1).alias("place"), beside.alias("after")), ["host", "place"], "left")
+              .withColumn("neighbour", F.when(F.coalesce(_alike("before") >= _alike("after"), F.col("after").isNull()), F.col("before.hashes")).otherwise(F.col("after.hashes"))))
+    template = ws.save(paired.select("host", "content", shared("hashes", "neighbour").alias("template")).where("size(template) > 0"))
+    return parsed.join(template, ["host", "content"], "left").select("row", left_over("lines", "inside", "template").alias("text"))
 
 
 def _alike(other: str) -> Column:

@@ -167,6 +167,11 @@ def test_page_text_leaves_out_what_surrounds_it(spark):
         1: "Head & line\na b c\nd", 2: "the first story of the page", 3: "quite another story, as long as that", 4: "", 5: "cut &", 6: ""}
 
 
+def test_no_task_takes_all_pages_of_a_host(spark):
+    found = pages.main_texts(spark.createDataFrame([(1, "http://h/1", "<p>a")], "page_id long, url string, html string"))
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     draw = random.Random(2)
     for _ in range(200):
