@@ -1,10 +1,11 @@
-"""Main text of web pages, with template lines found on neighbouring pages.
-
-A page is read as lines, one for each block element.  Lines in an article
-element are its text and lines in menus, forms, adverts and the like are not.
-For lines outside both, the page is compared with the one whose URL path comes
-next to its own on the same host: lines are aligned by longest common
-subsequence, and shared ones are deleted as part of the template.
+"""Main text of web pages, without the template lines found on neighbouring pages.
+
+A page is read as lines, one for each block element; lines in menus, forms,
+adverts and the like are left out.  Every page is compared with the one whose
+URL path comes next to its own on the same host: lines are aligned by longest
+common subsequence, and shared ones are deleted as part of the template.  Pages
+with the same lines are copies and count as one page there.  If most of what is
+left stands in article elements, the rest is left out too.
 """
 
 from __future__ import annotations
@@ -98,11 +99,14 @@ def shared_lines(lines: list, others: list) -> set[int]:
 
 
 def main_text(lines: list[str], inside: list[bool], template: list[int]) -> str:
-    """The lines in an article, or else those that are not of the template."""
+    """The lines that are not of the template; only those in an article if they are the larger part."""
     gone = set(template)
     if 2 * sum(len(lines[k]) for k in gone) > sum(map(len, lines)):
         gone.clear()
-    kept = [k for k in range(len(lines)) if inside[k]] or [k for k in range(len(lines)) if k not in gone]
+    kept = [k for k in range(len(lines)) if k not in gone]
+    article = [k for k in kept if inside[k]]
+    if 2 * sum(len(lines[k]) for k in article) > sum(len(lines[k]) for k in kept):
+        kept = article
     return "\n".join(lines[k] for k in kept)
 
 

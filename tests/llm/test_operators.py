@@ -172,6 +172,13 @@ def test_no_task_takes_all_pages_of_a_host(spark):
     assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_page_text_outside_the_article_stays(spark):
+    body = "<div>Site name</div><div>{}</div><aside><article>teaser</article></aside><article>See also</article>"
+    rows = [(k, f"http://h/{k}", body.format(text)) for k, text in enumerate(("the whole story stands in a div", "and so does the other one"))]
+    found = pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r[0]: r[1] for r in found.select("row.page_id", "text").collect()} == {0: "the whole story stands in a div", 1: "and so does the other one"}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     draw = random.Random(2)
     for _ in range(200):
