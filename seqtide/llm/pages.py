@@ -101,8 +101,6 @@ def shared_lines(lines: list, others: list) -> set[int]:
 def main_text(lines: list[str], inside: list[bool], template: list[int]) -> str:
     """The lines that are not of the template; only those in an article if they are the larger part."""
     gone = set(template)
-    if 2 * sum(len(lines[k]) for k in gone) > sum(map(len, lines)):
-        gone.clear()
     kept = [k for k in range(len(lines)) if k not in gone]
     article = [k for k in kept if inside[k]]
     if 2 * sum(len(lines[k]) for k in article) > sum(len(lines[k]) for k in kept):

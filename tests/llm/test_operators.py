@@ -179,6 +179,14 @@ def test_page_text_outside_the_article_stays(spark):
     assert {r[0]: r[1] for r in found.select("row.page_id", "text").collect()} == {0: "the whole story stands in a div", 1: "and so does the other one"}
 
 
+def test_template_goes_whatever_its_share(spark):
+    body = "".join(f"<div>long line {k} of the menu</div>" for k in range(20)) + "<div>{}</div>"
+    # the first story has three copies in a row
+    rows = [(k, f"http://h/{k}", body.format(text)) for k, text in enumerate(("short", "short", "short", "brief"))]
+    found = pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert sorted(tuple(r) for r in found.select("row.page_id", "text").collect()) == [(0, "short"), (1, "short"), (2, "short"), (3, "brief")]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     draw = random.Random(2)
     for _ in range(200):
