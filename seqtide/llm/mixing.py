@@ -3,8 +3,9 @@
 Time is cut into slots of one block.  A source with ``q`` of the ``m`` slots of a
 cycle must place its ``k``-th block in the window from ``floor((k - 1) m / q)`` to
 ``ceil(k m / q)``; of the blocks released by a slot, the one with the earliest
-deadline takes it.  So no source is ever a whole block ahead of its share or
-behind it.  Cycles with the same contents share a schedule, which is worked out
+deadline takes it.  So no source is ever a whole block ahead of its ``q / m`` or
+behind it.  Weights are rounded to whole slots of a cycle, one at least, and the
+distance from the unrounded weights grows with the number of cycles.  Cycles with the same contents share a schedule, which is worked out
 once; a source that runs out leaves the others in their proportions, and no row
 is dropped or repeated.  Everything is DataFrame and SQL work.
 """
