@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from seqtide.llm.token_ids import word_ids
+from seqtide.llm.token_ids import byte_level_alphabet, word_ids
 from seqtide.llm.words import text_chunks
 from seqtide.llm.workspace import Workspace
 
@@ -73,12 +73,8 @@ def groups_by_token(size: np.ndarray, ends: np.ndarray) -> Rows:
 
 
 def byte_level_tokens(path: str) -> list[bytes]:
-    """The bytes of every id of a byte-level tokenizer file.
-
-    Its vocabulary writes printable Latin-1 characters as themselves and the other bytes as U+0100 and on.
-    """
-    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
-    byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
+    """The bytes of every id of a byte-level tokenizer file."""
+    byte = byte_level_alphabet()
     vocabulary = Tokenizer.from_file(path).get_vocab(with_added_tokens=False)
     out = [b""] * (max(vocabulary.values()) + 1)
     for token, i in vocabulary.items():
