@@ -100,7 +100,7 @@ class Vocabulary:
         return cls(pa.array(tokens, pa.large_binary()), np.array(list(map(len, tokens)), np.int64))
 
     def spells(self, ids: np.ndarray, text: bytes) -> bool:
-        return self.size[ids].sum() == len(text) and b"".join(self.tokens.take(pa.array(ids)).to_pylist()) == text
+        return self.size[ids].sum() == len(text) and self.tokens.take(pa.array(ids)).buffers()[2].to_pybytes()[:len(text)] == text
 
 
 def _starts(counts: np.ndarray) -> np.ndarray:
