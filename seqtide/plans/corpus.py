@@ -5,6 +5,8 @@ augmentation and shard writing for semi-supervised training.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, _parse_datatype_string
@@ -539,6 +541,30 @@ def mixed_training_batches(spark: SparkSession, folder: str, steps: int = 10, ba
     return result
 
 
+#: Examples that each profile should have in its train and dev splits.
+DECLARED_SIZES = {
+    "imdb": (25_000, 25_000), "yelp-2": (560_000, 38_000), "yelp-5": (650_000, 50_000),
+    "amazon-2": (3_600_000, 400_000), "amazon-5": (3_000_000, 650_000), "dbpedia": (560_000, 70_000),
+}
+
+
+def profile_size_check(spark: SparkSession, folder: str, sizes: dict[str, tuple[int, int]] = DECLARED_SIZES, strict: bool = False) -> DataFrame:
+    """Examples found per declared profile in its train and dev splits, against the declared numbers.
+
+    Unlabelled examples don't count, all others do.  With ``strict`` the job fails and names
+    each train split whose size differs.
+    """
+    declared = spark.createDataFrame([(p, split, n) for p, both in sizes.items() for split, n in zip(("train", "dev"), both)], "profile string, split string, expected long")
+    found = (read_table(spark, folder, "review_docs").where(~F.coalesce(F.col("label") == UNSUP, F.lit(False)))
+             .groupBy("profile", "split").agg(F.count("*").alias("found")))
+    out = declared.join(found, ["profile", "split"], "left").withColumn("found", F.coalesce("found", F.lit(0)))
+    out = out.withColumn("ok", F.col("found") == F.col("expected"))
+    wrong = out.where("split = 'train' and not ok").orderBy("profile").collect() if strict else []
+    if wrong:
+        raise ValueError("train splits of another size than declared: " + ", ".join(f"{r.profile} ({r.found} of {r.expected})" for r in wrong))
+    return out
+
+
 # ------------------------------------------------------------ file readers
 
 PROFILE_LAYOUTS = PROFILE_LAYOUT
@@ -579,6 +605,26 @@ def read_corpus_files(spark: SparkSession, root: str, profiles: list[str] | None
     return result
 
 
+def read_multiline_corpus(spark: SparkSession, root: str, profiles: list[str] | None = None) -> DataFrame:
+    """Read ``root/<profile>/split=<split>/`` corpus files whose quoted fields hold line breaks.
+
+    One row per record, however many lines it spans: ``profile``, ``split``, ``record``,
+    ``label``, ``text_a`` (the text) and ``text_b`` (the title, null where the layout has
+    none), character by character as written.
+    """
+    from seqtide.sources.quoted import read_quoted_records
+
+    parts = []
+    for profile in profiles or list(PROFILE_LAYOUT):
+        tabbed, titled = PROFILE_LAYOUT[profile] == "tsv_content_label_id", PROFILE_LAYOUT[profile] == "csv_label_title_text"
+        schema = "text string, label string, id string" if tabbed else "label string, title string, text string" if titled else "label string, text string"
+        records = read_quoted_records(spark, f"{root}/{profile}/*/*", schema, "\t" if tabbed else ",", header=tabbed)
+        parts.append(records.select(
+            F.lit(profile).alias("profile"), F.regexp_extract("file", r"/split=([^/]+)/[^/]+$", 1).alias("split"), "record",
+            "value.label", F.col("value.text").alias("text_a"), (F.col("value.title") if titled else F.lit(None).cast("string")).alias("text_b")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_document_folders(spark: SparkSession, root: str, splits: list[str] | None = None) -> DataFrame:
     """Documents stored one single-line file each under ``root/<split>/<label>/<name>``.
 
@@ -627,7 +673,8 @@ def fixed_length_shards(spark: SparkSession, root: str, schema: str, length: int
     or types differ fails the job instead of reading as nulls.
     """
     expected = _parse_datatype_string(schema)
-    found = spark.read.option("mergeSchema", "true").parquet(root).schema
+    # a recursive look-up leaves out columns that only folder names hold
+    found = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(root).schema
     if {f.name: f.dataType for f in found.fields} != {f.name: f.dataType for f in expected.fields}:
         raise ValueError(f"encoded shards do not match {schema}: {found.simpleString()}")
     rows = spark.read.schema(expected).parquet(root)
@@ -649,6 +696,14 @@ def encoded_pair_scan(spark: SparkSession, root: str, length: int = 128, report:
     return fixed_length_shards(spark, root, PAIRED_SCHEMA, length, report)
 
 
+def encoded_pair_sizes(spark: SparkSession, root: str, length: int = 256, report: dict | None = None) -> DataFrame:
+    """Pairs in ``aug_op=<policy>/copy=<number>`` folders, with the number of ids of each side that aren't padding."""
+    rows = encoded_pair_scan(spark, root, length, report)
+    real = lambda c: F.size(F.filter(c, lambda x: x != 0)).cast("int")
+    return rows.select("doc_id", F.col("aug_op").cast("string").alias("aug_op"), F.col("copy").cast("int").alias("copy"),
+                       real("ori_input_ids").alias("n_ori"), real("aug_input_ids").alias("n_aug"))
+
+
 # ---------------------------------------------------------- reference SQL
 # DuckDB statements over the tables registered as views under their names.
 
@@ -701,3 +756,9 @@ SELECT doc_id,
        CAST(CASE WHEN r < (q + 1) * rem THEN r % (q + 1) ELSE (r - (q + 1) * rem) % q END AS BIGINT) AS pos
 FROM p
 """
+
+PROFILE_SIZE_CHECK_SQL = f"""
+WITH d(profile, split, expected) AS (VALUES {", ".join(f"('{p}', '{split}', {n})" for p, both in DECLARED_SIZES.items() for split, n in zip(("train", "dev"), both))}),
+f AS (SELECT profile, split, count(*) AS found FROM review_docs WHERE label IS DISTINCT FROM 'unsup' GROUP BY ALL)
+SELECT profile, split, expected, coalesce(found, 0) AS found, coalesce(found, 0) = expected AS ok FROM d LEFT JOIN f USING (profile, split)
+"""

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from seqtide.functions.labels import composite_age, composite_gender, valid_train_label
 from seqtide.functions.scores import first_argmax, has_nan, log_softmax, positive_flags, softmax
-from seqtide.plans.ordering import global_rank
+from seqtide.plans.ordering import global_rank, materialize
 from seqtide.plans.users import dev_train_users
 from seqtide.session import dataset_path
 from seqtide.sources.delimited import write_csv
-from seqtide.sources.tables import read_distinct
+from seqtide.sources.tables import distinct_records, read_distinct, read_table
 
 # Class weights of the focal loss: ages 1..10, then genders 1..2.
 FOCAL_ALPHA = {
@@ -111,6 +111,33 @@ def dev_accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
     return rep.withColumn("acc_sum", F.col("age_acc") + F.col("gender_acc"))
 
 
+def submit_best_model(spark: SparkSession, folder: str, out: str | None = None, report: dict | None = None) -> DataFrame:
+    """Decisions for the test users by the model that does best on dev users, written as one headed CSV file.
+
+    A model's accuracies count the dev users for whom it has a decision; the largest sum of
+    both wins, the first name among equals, and a model without one of them can't win.
+    ``report`` gets ``accuracy`` (per model) and ``undecided``, the test users without a
+    row, as tables, with ``n_undecided``.  Other models never stand in for them.
+    """
+    out = out or dataset_path(spark, folder, "submit_best_model")
+    stacked = read_table(spark, folder, "class_scores").unionByName(read_table(spark, folder, "dev_scores"))
+    decided = materialize(decisions(distinct_records(stacked, "class_scores")))
+    dev = dev_train_users(spark, folder).where(F.col("role") == "dev").select("user_id", "age", "gender")
+    right = lambda c: F.avg((F.col(f"predicted_{c}") == F.col(c)).cast("double")).alias(f"{c}_acc")
+    accuracy = decided.join(dev, "user_id").groupBy("model").agg(right("age"), right("gender")).withColumn("acc_sum", F.col("age_acc") + F.col("gender_acc"))
+    best = accuracy.where("acc_sum is not null").orderBy(F.desc("acc_sum"), "model").first()
+    if best is None:
+        raise ValueError("no model has both an age and a gender accuracy on dev users")
+    test = read_distinct(spark, folder, "user_seqs").where(F.col("split") == "test").select("user_id").distinct()
+    chosen = decided.where((F.col("model") == best["model"]) & F.col("predicted_age").isNotNull() & F.col("predicted_gender").isNotNull())
+    rows = materialize(chosen.join(test, "user_id", "left_semi").select("user_id", "model", "predicted_age", "predicted_gender"))
+    write_csv(rows.drop("model").coalesce(1), out)
+    if report is not None:
+        undecided = test.join(rows, "user_id", "left_anti")
+        report.update(accuracy=accuracy, undecided=undecided, n_undecided=undecided.count())
+    return rows
+
+
 # --------------------------------------------------------------- loss reports
 
 def _label_prob(z: Column, label: Column) -> Column:
@@ -464,3 +491,17 @@ sup AS (SELECT CAST(coalesce(sum(-ln(p)) FILTER (WHERE p <= 1.0), 0) AS DOUBLE)
 uns AS (SELECT coalesce(avg(kl * mask), 0.0) AS unsup FROM w)
 SELECT sup, unsup, sup + unsup AS total FROM sup, uns
 """
+
+SUBMIT_BEST_MODEL_SQL = """
+WITH s AS (SELECT DISTINCT ON (user_id, model, task) * FROM (SELECT * FROM class_scores UNION ALL BY NAME SELECT * FROM dev_scores)),
+k AS (SELECT user_id, model, task, list_position(scores, list_max(scores)) AS k FROM s WHERE len(list_filter(scores, lambda x: isnan(x))) = 0),
+d AS (SELECT user_id, model,
+             max(CASE task WHEN 'age' THEN k WHEN 'all' THEN (k - 1) % 10 + 1 END) AS age,
+             max(CASE task WHEN 'gender' THEN k WHEN 'all' THEN (k - 1) // 10 + 1 END) AS gender FROM k GROUP BY ALL),
+v AS (SELECT DISTINCT user_id, age, gender FROM user_seqs WHERE split = 'train' AND age BETWEEN 1 AND 10 AND gender BETWEEN 1 AND 2),
+dev AS (SELECT * FROM v QUALIFY row_number() OVER (ORDER BY user_id) <= (SELECT count(*) // 5 FROM v)),
+a AS (SELECT model, avg((d.age = dev.age)::INT) + avg((d.gender = dev.gender)::INT) AS total FROM d JOIN dev USING (user_id) GROUP BY model)
+SELECT user_id, model, age::INT AS predicted_age, gender::INT AS predicted_gender FROM d
+WHERE model = (SELECT model FROM a WHERE total IS NOT NULL ORDER BY total DESC, model LIMIT 1)
+  AND age IS NOT NULL AND gender IS NOT NULL AND user_id IN (SELECT user_id FROM user_seqs WHERE split = 'test')
+"""

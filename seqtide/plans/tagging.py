@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from seqtide.functions.draws import uniform
 from seqtide.functions.labels import TAG_NAMES
-from seqtide.functions.scores import first_argmax
+from seqtide.functions.scores import first_argmax, softmax
+from seqtide.functions.text import WS_RUN
 from seqtide.functions.text import fold_digits as _fold
 from seqtide.operators import tagging as tg
-from seqtide.operators.vectors import parse_vectors, vector_forms
+from seqtide.operators.vectors import lookup_with_fallback, parse_vectors, vector_forms
 from seqtide.operators.vocab import broadcast_bounded, special_ids, vocab_table
 from seqtide.plans.ordering import global_rank, materialize, ordered_scan, rank_within
 from seqtide.session import dataset_path
@@ -169,13 +170,13 @@ def rewrite_phrases(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ vectors
 
-def _vectors(spark: SparkSession, folder: str, dim: int = 100) -> DataFrame:
+def pretrained_vectors(spark: SparkSession, folder: str, dim: int = 100) -> DataFrame:
     good, _ = parse_vectors(read_table(spark, folder, "vector_lines"), dim)
     return good
 
 
 def sequence_embedding(spark: SparkSession, folder: str) -> DataFrame:
-    vec = _vectors(spark, folder).select("token", "vector")
+    vec = pretrained_vectors(spark, folder).select("token", "vector")
     s = valid_sentences(spark, folder)
     return s.join(broadcast_bounded(vec), "token", "left").select(*SENT_KEYS, "pos", "token", "vector")
 
@@ -185,7 +186,7 @@ def sequence_pooling(spark: SparkSession, folder: str, mode: str = "mean", posit
 
     ``positions`` limits this to the tokens at these places of each sentence.
     """
-    vec = _vectors(spark, folder).select("token", "vector")
+    vec = pretrained_vectors(spark, folder).select("token", "vector")
     s = valid_sentences(spark, folder)
     sent_keys = s.select(*SENT_KEYS).distinct()
     hits = (s if positions is None else s.where(F.col("pos").isin(positions))).join(broadcast_bounded(vec), "token")
@@ -195,6 +196,43 @@ def sequence_pooling(spark: SparkSession, folder: str, mode: str = "mean", posit
     return sent_keys.join(pooled, SENT_KEYS, "left").select(*SENT_KEYS, F.coalesce("n_found", F.lit(0)).alias("n_found"), "vector")
 
 
+def vectors_at(rows: DataFrame, places: DataFrame, vector: str = "scores") -> DataFrame:
+    """The vectors at chosen places of each sentence, in the order of the list and as often as it names them.
+
+    ``rows`` has ``sent_id``, ``pos`` and the vector; place p is a sentence's p-th row by
+    ``pos``, from 0, whatever gaps ``pos`` has.  ``places`` has ``sent_id`` and an array
+    ``places``.  A place beyond the sentence gets a null vector.
+    """
+    ranked = rank_within(rows.select("sent_id", "pos", F.col(vector).alias("vector")), ["sent_id"], ["pos"], "place")
+    wanted = places.select("sent_id", F.posexplode("places").alias("slot", "place"))
+    return wanted.join(ranked.withColumn("place", F.col("place").cast("int")), ["sent_id", "place"], "left").select("sent_id", "slot", "place", "vector")
+
+
+def initial_embedding_table(spark: SparkSession, folder: str, report: dict | None = None) -> DataFrame:
+    """Every character of the training texts and every pretrained token, with its id and pretrained vector.
+
+    Characters of the lower-cased texts come by frequency, then tokens that only the vector
+    file has; ids 0 and 1 are padding and the unknown token.  A vector is looked up by the
+    token, its lower case, and its lower case with digits as zeros.  ``report`` gets the number
+    of malformed vector lines, the tokens matched in each way, and the share covered.
+    """
+    texts = read_table(spark, folder, "entity_sents").where(F.col("split") == "train")
+    chars = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("(?s)."), F.lit(0))).alias("item"))
+    counts = chars.groupBy("item").agg(F.count("*").alias("freq"))
+    lines = read_table(spark, folder, "vector_lines")
+    first = lines.select(F.try_element_at(F.array_remove(F.split("line", WS_RUN, -1), ""), F.lit(1)).alias("item")).where("item is not null").distinct()
+    added = first.join(counts, "item", "left_anti").withColumn("freq", F.lit(0).cast("long"))
+    named = counts.unionByName(added).where(~F.col("item").isin("<PAD>", "<UNK>"))
+    table = materialize(reserved(spark, "item").unionByName(ranked_items(named, "item", 2)).withColumnRenamed("item", "token"))
+    vectors, bad = parse_vectors(lines)
+    found = materialize(lookup_with_fallback(table.select("token"), vectors))
+    if report is not None:
+        matched = {r[0]: r[1] for r in found.groupBy("match").count().collect()}
+        total = sum(matched.values())
+        report.update(invalid_lines=bad.count(), matched=matched, covered_share=1 - matched.get("none", 0) / total)
+    return table.join(found, "token").select("token", "id", "freq", "vector")
+
+
 # ------------------------------------------------------- emission tables
 
 def emissions(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,6 +370,21 @@ def chunk_f1_report(spark: SparkSession, folder: str, raw: bool = False, outside
     return table.withColumn("accuracy", F.when(F.col("type") == "ALL", F.lit(acc)).cast("double"))
 
 
+def token_focal_loss_report(spark: SparkSession, folder: str, gamma: float = 2.0, alpha: list[float] | None = None, eps: float = 1e-7) -> DataFrame:
+    """Mean focal loss of the tokens of each gold tag, and of ``ALL`` tokens.
+
+    ``alpha`` weighs the tags, 1 each by default.  Tokens with a null or NaN score are left out.
+    """
+    usable = F.col("gold_tag").isNotNull() & ~F.exists("scores", lambda x: x.isNull() | F.isnan(x))
+    p = F.least(F.greatest(F.element_at(softmax("scores"), F.col("gold_tag") + 1), F.lit(eps)), F.lit(1 - eps))
+    weight = F.element_at(F.array(*[F.lit(float(a)) for a in alpha or [1.0] * len(TAG_NAMES)]), F.col("gold_tag") + 1)
+    lost = emissions(spark, folder).where(usable).select(_name(F.col("gold_tag")).alias("tag"), (-weight * F.pow(1 - p, gamma) * F.log(p)).alias("loss"))
+    sums = lost.groupBy("tag").agg(F.count("*").alias("n"), F.sum("loss").alias("loss"))
+    # each tag's sum counts for itself and for all
+    both = sums.withColumn("tag", F.explode(F.array("tag", F.lit("ALL"))))
+    return both.groupBy("tag").agg(F.sum("n").alias("n"), F.sum("loss").alias("loss")).withColumn("loss", F.col("loss") / F.col("n"))
+
+
 def decoded_chunk_f1(spark: SparkSession, folder: str) -> DataFrame:
     g = gold_sentences(spark, folder)
     paths = tg.best_paths(g, _transitions(spark, folder))
@@ -421,3 +474,10 @@ SELECT sent_id, pos, iobes,
             WHEN iobes LIKE 'E-%' THEN 'I-' || substr(iobes, 3) ELSE iobes END AS iob2
 FROM n
 """
+
+TOKEN_FOCAL_LOSS_REPORT_SQL = f"""
+WITH t AS (SELECT {_NAMES_SQL}[gold_tag + 1] AS tag, least(greatest(exp(scores[gold_tag + 1] - list_max(scores))
+             / list_sum(list_transform(scores, lambda x: exp(x - list_max(scores)))), 1e-7), 1 - 1e-7) AS p
+           FROM tag_emissions WHERE gold_tag IS NOT NULL AND len(list_filter(scores, lambda x: x IS NULL OR isnan(x))) = 0)
+SELECT coalesce(tag, 'ALL') AS tag, count(*) AS n, avg(-((1 - p) ** 2) * ln(p)) AS loss FROM t GROUP BY GROUPING SETS ((tag), ()) HAVING count(*) > 0
+"""

@@ -90,6 +90,12 @@ def _is_context_sub(path: str) -> bool:
         return False
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, stable for the session (for reuse on rerun)."""
     return os.path.join(work_root(spark), *parts)

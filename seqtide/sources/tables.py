@@ -68,6 +68,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("line_no", T.LongType()),
         T.StructField("line", T.StringType()),
     ]),
+    "entity_sents": T.StructType([
+        T.StructField("sent_id", T.LongType()),
+        T.StructField("split", T.StringType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("tags", T.ArrayType(T.StringType())),
+    ]),
     "rewrite_pairs": T.StructType([
         T.StructField("entry_no", T.IntegerType()),
         T.StructField("source", T.StringType()),

@@ -20,7 +20,7 @@ from seqtide.functions import text as tx
 from seqtide.functions.labels import composite_age, composite_gender, composite_encode
 from seqtide.functions.scores import first_argmax
 from seqtide.operators.sequences import invalid_reason, sequence_len
-from seqtide.session import dataset_path
+from seqtide.session import dataset_path, path_exists
 from seqtide.sources.tables import SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -102,10 +102,7 @@ def stream_score_users(spark: SparkSession, folder: str, model_path: str | None
 
     model_path = model_path or dataset_path(spark, folder, "models", "joint")
     out = out or dataset_path(spark, folder, "stream_score_users")
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(f"{model_path}/model/metadata")
-    if not marker.getFileSystem(conf).exists(marker):
+    if not path_exists(spark, f"{model_path}/model/metadata"):
         models.fit_joint(spark, folder, model_path)
     model = PipelineModel.load(f"{model_path}/model")
     _use_rocksdb(spark)
@@ -139,6 +136,33 @@ def stream_clean_reviews(spark: SparkSession, folder: str, out: str | None = Non
         _read_sink(spark, f"{out}/unlabelled", cleaned).select(*cols))
 
 
+# ---------------------------------------------------------------- entities
+
+def stream_extract_entities(spark: SparkSession, folder: str, model_path: str | None = None, out: str | None = None) -> DataFrame:
+    """Write the names in each test sentence as it arrives, found by a saved tagger.
+
+    The tagger is fitted on the annotated training sentences unless ``model_path`` holds
+    one.  Texts are normalised first: full-width characters, then entities.  A sentence
+    that is delivered again is written once.
+    """
+    from seqtide.operators import chain
+    from seqtide.plans import models
+
+    model_path = model_path or dataset_path(spark, folder, "models", "entities")
+    out = out or dataset_path(spark, folder, "stream_extract_entities")
+    if not path_exists(spark, f"{model_path}/_SUCCESS"):
+        models.fit_entity_tagger(spark, folder, model_path)
+    names = chain.entities_in(spark, chain.load(spark, model_path))
+    _use_rocksdb(spark)
+    found = (
+        table_stream(spark, folder, "entity_sents").where(F.col("split") == "test").dropDuplicates(["sent_id"])
+        .select("sent_id", tx.unescape_entities(tx.full_to_half(tx.nz("text"))).alias("string"))
+        .withColumn("entities", names("string"))
+    )
+    _run([_sink(found, f"{out}/entities", f"{out}/_checkpoints/entities")])
+    return _read_sink(spark, f"{out}/entities", found).select("sent_id", "string", "entities")
+
+
 # ---------------------------------------------------------------- decisions
 
 def stream_decide_user_classes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

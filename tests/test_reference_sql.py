@@ -11,6 +11,9 @@ from seqtide.plans import corpus, scores, tagging, tfidf, users
 from tests.conftest import same_rows
 
 CASES = {
+    "profile_size_check": (corpus.profile_size_check, corpus.PROFILE_SIZE_CHECK_SQL),
+    "submit_best_model": (scores.submit_best_model, scores.SUBMIT_BEST_MODEL_SQL),
+    "token_focal_loss_report": (tagging.token_focal_loss_report, tagging.TOKEN_FOCAL_LOSS_REPORT_SQL),
     "token_sequence_length": (users.token_sequence_length, users.TOKEN_SEQUENCE_LENGTH_SQL),
     "null_fill_cast": (users.null_fill_cast, users.NULL_FILL_CAST_SQL),
     "remove_stop_tokens": (users.remove_stop_tokens, users.REMOVE_STOP_TOKENS_SQL),
@@ -48,7 +51,7 @@ CASES = {
 }
 
 TABLES = ["user_seqs", "review_docs", "paraphrases", "tagged_lines", "tag_emissions", "tag_transitions",
-          "class_scores", "vocab_lines", "vector_lines", "rewrite_pairs", "checkpoints"]
+          "class_scores", "dev_scores", "vocab_lines", "vector_lines", "rewrite_pairs", "checkpoints"]
 
 
 def duck(folder: str, sql: str):
