@@ -253,4 +253,5 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 400 bytes that occur elsewhere."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return without_repeats(docs, 400).select(
-        "row.doc_id", (F.length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "row.doc_id", (F.length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
