@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -150,11 +151,17 @@ def alignment(a: list[np.ndarray], b: list[np.ndarray], size_a: np.ndarray, size
         "pairs": pa.ListArray.from_arrays(lists, pair[first]), "times": pa.ListArray.from_arrays(lists, np.diff(np.append(first, len(pair))).astype(np.int32))}
 
 
+@cache
+def _loaded(byte_level: str, pieces: str) -> tuple[SentencePieceProcessor, Vocabulary, Vocabulary, pa.Array]:
+    """The piece model, both vocabularies and the ids' labels, once for all tasks of a worker."""
+    model = SentencePieceProcessor(model_file=pieces)
+    left, right = Vocabulary.of(byte_level_tokens(byte_level)), Vocabulary.of(piece_tokens(model))
+    return model, left, right, pa.array([f"{i}{mark}" for mark in ",|;" for i in range(max(len(left.size), len(right.size)))], pa.large_string())
+
+
 def _aligned(byte_level: str, pieces: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, model = word_ids(byte_level, True), SentencePieceProcessor(model_file=pieces)
-        left, right = Vocabulary.of(byte_level_tokens(byte_level)), Vocabulary.of(piece_tokens(model))
-        labels = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(max(len(left.size), len(right.size)))], pa.large_string())
+        encode, (model, left, right, labels) = word_ids(byte_level, True), _loaded(byte_level, pieces)
         chunk, none = TaskContext.get().partitionId() << 32, np.zeros(0, np.int64)
 
         for batch in batches:

@@ -2,8 +2,8 @@
 
 A text is cut into stretches that can be encoded one by one and remembered:
 before the white space that follows other characters, and after a run of Latin
-letters.  Tokenizers that split texts into runs of letters, digits and signs
-never join characters across such a place.
+letters.  Byte-level tokenizers that split texts into runs of letters, digits and
+signs never join characters across such a place.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ _LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: White space is what Unicode says; Python also counts four control characters.
 _STRETCH = re.compile(rf"[^\S\x1c-\x1f]*+[{_LATIN}]++(?=[\x00-\x7f]|\Z)|[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|[^\S\x1c-\x1f]++")
 _WORD = re.compile(rf"[^\S\x1c-\x1f]*([{_LATIN}]+)").fullmatch
+_SPACED = re.compile(rf" ?[{_LATIN}]+").fullmatch
 
 #: Characters of stretches that a worker remembers.
 REMEMBERED = 8 << 20
@@ -37,7 +38,7 @@ class WordIds:
     def __init__(self, path: str, plain_specials: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain_specials
-        self.ended = _ended_words(path)
+        self.word, self.encode_words = _latin_words(path)
         self.known: dict[str, bytes] = {}
         self.size = 0
 
@@ -48,10 +49,9 @@ class WordIds:
             self.known, self.size = {}, 0
         new = {part for parts in cut for part in parts if part not in self.known}
         self.size += sum(map(len, new))
-        if self.ended:
-            words = {part: word[1].lower() for part in new if (word := _WORD(part))}
-            self.known.update(zip(words, self.ended(list(words.values()))))
-            new.difference_update(words)
+        words = {part: word for part in new if (word := self.word(part))}
+        self.known.update(zip(words, self.encode_words(list(words.values()))))
+        new.difference_update(words)
         new = list(new)
         for part, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
             ids = found.ids
@@ -59,34 +59,38 @@ class WordIds:
         return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
 
 
-def _ended_words(path: str):
-    """A quicker encoder of lower-case Latin words, for byte-level vocabularies that mark word ends; else None.
+def _latin_words(path: str):
+    """How to tell Latin words that a byte-level vocabulary takes as one run, and a bulk encoder of them.
 
-    A line feed stands for the mark.  It merges with the last byte before anything else does, as
-    the vocabulary's first tokens are single bytes without and with the mark.
+    A line feed ends each word.  Where the vocabulary marks word ends (and ignores case and white
+    space), it stands for the mark: the first tokens are single bytes without and with the mark, so
+    it merges with the last byte before anything else does.  Elsewhere it is a token of its own, and
+    a word may begin with one space.
     """
     with open(path, encoding="utf-8") as file:
         model = json.load(file)["model"]
-    mark = model.get("end_of_word_suffix")
-    if mark != "</w>":
-        return None
+    mark = model.get("end_of_word_suffix") or ""
     byte, ids = byte_level_alphabet(), {}
     for token, i in model["vocab"].items():
         plain = token.removesuffix(mark)
-        if plain and all(c in byte for c in plain) and (plain == token or b"\n" not in bytes(map(byte.__getitem__, plain))):
-            spelt = bytes(map(byte.__getitem__, plain)) + b"\n" * (plain != token)
-            if spelt == b"\n" or b"\n" not in spelt[:-1]:
+        if plain and all(c in byte for c in plain):
+            spelt = bytes(map(byte.__getitem__, plain))
+            if not mark or plain == token:
                 ids[spelt] = i
-    library = tiktoken.Encoding("ended", pat_str=r"[^\n]+\n", mergeable_ranks=ids, special_tokens={})
+            elif b"\n" not in spelt:
+                ids[spelt + b"\n"] = i
+    library = tiktoken.Encoding("words", pat_str=r"[^\n]+\n" if mark else r"[^\n]+|\n", mergeable_ranks=ids, special_tokens={})
     last = np.zeros(max(ids.values()) + 1, bool)
-    last[[i for spelt, i in ids.items() if spelt.endswith(b"\n")]] = True
+    last[[i for spelt, i in ids.items() if spelt.endswith(b"\n") and (mark or spelt == b"\n")]] = True
 
     def encode(words: list[str]) -> list[bytes]:
         found = np.array(library.encode_ordinary("".join(f"{w}\n" for w in words)), "<u4")
         packed, ends = found.tobytes(), (4 * np.flatnonzero(last[found]) + 4).tolist()
-        return [packed[lo:hi] for lo, hi in zip([0, *ends], ends)]
+        return [packed[lo:hi if mark else hi - 4] for lo, hi in zip([0, *ends], ends)]
 
-    return encode
+    if mark:
+        return lambda part: (word := _WORD(part)) and word[1].lower(), encode
+    return lambda part: part if _SPACED(part) else None, encode
 
 
 def byte_level_alphabet() -> dict[str, int]:
