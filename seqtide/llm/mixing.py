@@ -4,22 +4,29 @@ Time is cut into slots of one block.  A source with ``q`` of the ``m`` slots of
 cycle must place its ``k``-th block in the window from ``floor((k - 1) m / q)`` to
 ``ceil(k m / q)``; of the blocks released by a slot, the one with the earliest
 deadline takes it.  So no source is ever a whole block ahead of its ``q / m`` or
-behind it.  Weights are rounded to whole slots of a cycle, one at least, and the
-distance from the unrounded weights grows with the number of cycles.  Cycles with the same contents share a schedule, which is worked out
-once; a source that runs out leaves the others in their proportions, and no row
-is dropped or repeated.  Everything is DataFrame and SQL work.
+behind it.  A cycle is as long as the weights need to be whole numbers of slots, so
+nothing is rounded and the distance stays below one block in a mixture of any length.
+Cycles with the same contents share a schedule, which is worked out once; a source
+that runs out leaves the others in their proportions, and no row is dropped or
+repeated.  Everything is DataFrame and SQL work.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+from math import gcd, lcm
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqtide.llm.workspace import Workspace
 
-#: Blocks in a full cycle: weights are met to this resolution.
+#: Sum of the whole-number weights that sources get by their size, about; more if there are many sources.
 CYCLE = 1000
 
+#: Largest sum of given weights as whole numbers.
+LONGEST_CYCLE = 20_000
+
 #: Rows that are ranked together within a source.
 RANKED_ROWS = 2000
 
@@ -36,23 +43,38 @@ aggregate(sequence(0, m - 1),
   s -> s.slots)"""
 
 
-def _shares(counts: DataFrame, weights: dict[str, float] | None) -> Column:
+def whole_weights(weights: dict[str, float]) -> dict[str, int]:
+    """The smallest whole numbers in exactly the proportions of ``weights``, read as the decimals that they print as."""
+    if not weights or not all(0 < w < float("inf") for w in weights.values()):
+        raise ValueError("weights must be positive numbers")
+    exact = {k: Fraction(str(w)) for k, w in weights.items()}
+    unit = Fraction(gcd(*(w.numerator for w in exact.values())), lcm(*(w.denominator for w in exact.values())))
+    whole = {k: int(w / unit) for k, w in exact.items()}
+    if sum(whole.values()) > LONGEST_CYCLE:
+        raise ValueError(f"weights need a cycle of {sum(whole.values())} blocks; round them so that {LONGEST_CYCLE} are enough")
+    return whole
+
+
+def _shares(weights: dict[str, int] | None) -> Column:
+    """A source's slots in a full cycle, from the list of ``all`` sources with their rows."""
     if weights is None:
-        return F.sqrt("rows")
-    listed = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair))
-    return F.coalesce(F.try_element_at(listed, F.col("source")), F.lit(min(weights.values())))
+        return F.expr(f"""transform(all, s -> cast(greatest(1, round(
+            greatest({CYCLE}, 4 * size(all)) * sqrt(s.rows) / aggregate(all, 0D, (a, x) -> a + sqrt(x.rows)))) as int))""")
+    listed = F.create_map(*(F.lit(x) for k, w in weights.items() for x in (f"={k}", w)))
+    return F.transform("all", lambda s: F.coalesce(F.try_element_at(listed, s["source"]), F.lit(min(weights.values()))))
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = 1, source: str = "source", order: str = "doc_id") -> DataFrame:
     """``row`` (a struct of all columns of ``docs``), ``slot``, ``place`` in its block, ``due_from`` and ``due_by``.
 
     Sorting by ``slot`` and ``place`` gives the mixture.  ``weights`` are positive
-    and by source; sources that it lacks weigh like its smallest.  Without it a
-    source weighs the square root of its rows, which lifts small sources.  Rows of
-    a source come in an order drawn from ``order``; a null source is a source of its own.
+    and by source, such as 7, 2 and 4, or 0.25 and 0.75; sources that it lacks weigh
+    like its smallest.  Weights without a common measure, such as a third written as a
+    long decimal, are refused.  Without it a source's weight is a whole number near the
+    square root of its rows, to scale, which lifts small sources.  Rows of a source come
+    in an order drawn from ``order``; a null source is a source of its own.
     """
-    if weights is not None and (not weights or min(weights.values()) <= 0):
-        raise ValueError("weights must be positive")
+    whole = None if weights is None else whole_weights(weights)
     ws = Workspace(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("source"),
                        F.xxhash64(F.lit("mix"), order).alias("draw"), F.col(order).alias("key"))
@@ -62,14 +84,13 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_rows:
     rows = rows.withColumn("bucket", bucket)
     counts = ws.save(rows.groupBy("source", "bucket").agg(F.count("*").alias("rows"))
                      .withColumn("before", F.sum("rows").over(Window.partitionBy("source").orderBy("bucket")) - F.col("rows")))
-    named = {f"={k}": v for k, v in weights.items()} if weights else None
-    sources = counts.groupBy("source").agg(F.sum("rows").alias("rows")).withColumn("weight", _shares(counts, named))
+    sources = counts.groupBy("source").agg(F.sum("rows").alias("rows"))
 
     # what every source gives to a full cycle, and the cycles in which it gives less
-    table = ws.save(sources.agg(F.sort_array(F.collect_list(F.struct("source", "rows", "weight"))).alias("all")).select(F.expr(f"""
+    table = ws.save(sources.agg(F.sort_array(F.collect_list(F.struct("source", "rows"))).alias("all")).withColumn("shares", _shares(whole)).select(F.expr(f"""
         transform(all, (s, i) -> named_struct('source', s.source, 'id', i,
             'blocks', cast(ceil(s.rows / {block_rows}) as bigint),
-            'share', cast(greatest(1, round({CYCLE} * s.weight / aggregate(all, 0D, (a, x) -> a + x.weight))) as int)))""").alias("all")))
+            'share', shares[i]))""").alias("all")))
     starts = table.select("all", F.expr("""
         array_sort(array_distinct(concat(array(0L), flatten(transform(all, s -> array(s.blocks div s.share, (s.blocks + s.share - 1) div s.share))))))""").alias("starts"))
     cycles = (starts.select("all", "starts", F.posexplode("starts").alias("pattern", "first"))
