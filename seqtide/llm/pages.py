@@ -4,8 +4,8 @@ A page is read as lines, one for each block element; lines in menus, forms,
 adverts and the like are left out.  Every page is compared with the one whose
 URL path comes next to its own on the same host: lines are aligned by longest
 common subsequence, and shared ones are deleted as part of the template.  Pages
-with the same lines are copies and count as one page there.  If most of what is
-left stands in article elements, the rest is left out too.
+with the same lines are copies and count as one page there.  Everything else stays,
+wherever on the page it stands.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)
 #: Elements that run within a line.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ARTICLE = frozenset(("article", "main"))
 _ASIDE = frozenset("nav header footer aside form menu dialog button select head".split())
 _NAMED_ASIDE = re.compile(
     r"""\b(?:class|id|role|aria-label)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice|alert|popup|modal|overlay
@@ -37,18 +36,17 @@ _NAMED_ASIDE = re.compile(
     |newsletter|subscribe|related|recommended|pagination|pager|login|search|complementary|contentinfo)(?![a-z])""", re.I | re.X)
 
 
-def page_lines(page: str) -> tuple[list[str], list[bool]]:
-    """The lines of a page, and for each whether it stands in an article."""
-    lines, inside = [], []
-    stack: list[tuple[str, bool, bool]] = []  # tag, within an article, within something to leave out
+def page_lines(page: str) -> list[str]:
+    """The lines of a page."""
+    lines: list[str] = []
+    stack: list[tuple[str, bool]] = []  # tag, within something to leave out
     parts: list[str] = []
 
     def close() -> None:
         line = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        if line and not (stack and stack[-1][2]):
+        if line and not (stack and stack[-1][1]):
             lines.append(line)
-            inside.append(bool(stack) and stack[-1][1])
 
     at = 0
     for token in _TOKEN.finditer(page):
@@ -58,21 +56,20 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
         if not tag or tag in _INLINE and not (token["attributes"] and _NAMED_ASIDE.search(token["attributes"])):
             continue
         if token["end"]:
-            if tag in _INLINE and not any(t == tag for t, _, _ in stack):
+            if tag in _INLINE and not any(t == tag for t, _ in stack):
                 continue
             close()
-            if any(t == tag for t, _, _ in stack):
+            if any(t == tag for t, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
             continue
         close()
         if tag not in _VOID and not token["attributes"].endswith("/"):
-            article, out = stack[-1][1:] if stack else (False, False)
-            out = out or tag in _ASIDE or tag not in ("html", "body") and bool(_NAMED_ASIDE.search(token["attributes"]))
-            stack.append((tag, article or tag in _ARTICLE, out))
+            out = bool(stack) and stack[-1][1] or tag in _ASIDE or tag not in ("html", "body") and bool(_NAMED_ASIDE.search(token["attributes"]))
+            stack.append((tag, out))
     parts.append(page[at:])
     close()
-    return lines, inside
+    return lines
 
 
 def shared_lines(lines: list, others: list) -> set[int]:
@@ -98,16 +95,6 @@ def shared_lines(lines: list, others: list) -> set[int]:
     return found
 
 
-def main_text(lines: list[str], inside: list[bool], template: list[int]) -> str:
-    """The lines that are not of the template; only those in an article if they are the larger part."""
-    gone = set(template)
-    kept = [k for k in range(len(lines)) if k not in gone]
-    article = [k for k in kept if inside[k]]
-    if 2 * sum(len(lines[k]) for k in article) > sum(len(lines[k]) for k in kept):
-        kept = article
-    return "\n".join(lines[k] for k in kept)
-
-
 def main_texts(pages: DataFrame) -> DataFrame:
     """``row`` (a struct of all columns of ``pages`` but ``html``) and ``text``, the lines of the main text.
 
@@ -117,25 +104,20 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     ws = Workspace(pages.sparkSession)
 
-    @F.arrow_udf("struct<lines: array<string>, inside: array<boolean>>")
+    @F.arrow_udf("array<string>")
     def read(texts: pa.Array) -> pa.Array:
-        found = [page_lines(t.as_py() or "") for t in texts]
-        return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.list_(pa.string())), pa.array([f[1] for f in found], pa.list_(pa.bool_()))], ["lines", "inside"])
+        return pa.array([page_lines(t.as_py() or "") for t in texts], pa.list_(pa.string()))
 
     @F.arrow_udf("array<int>")
     def shared(own: pa.Array, neighbour: pa.Array) -> pa.Array:
         return pa.array([sorted(shared_lines(a, b or [])) for a, b in zip(own.to_pylist(), neighbour.to_pylist())], pa.list_(pa.int32()))
 
-    @F.arrow_udf("string")
-    def left_over(lines: pa.Array, inside: pa.Array, template: pa.Array) -> pa.Array:
-        return pa.array([main_text(a, b, c or []) for a, b, c in zip(lines.to_pylist(), inside.to_pylist(), template.to_pylist())], pa.string())
-
     url = F.lower(F.coalesce(F.col("url").cast("string"), F.lit("")))
     host = F.regexp_extract(url, r"^(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)", 1)
     path = F.regexp_extract(url, r"^(?:[a-z][a-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)", 1)
     row = F.struct(*(F.col(f"`{c}`") for c in pages.columns if c != "html"))
-    parsed = (pages.select(row.alias("row"), host.alias("host"), path.alias("path"), read(F.col("html").cast("string")).alias("page"))
-              .select("row", "host", "path", "page.*").withColumn("content", F.xxhash64("lines")))
+    parsed = (pages.select(row.alias("row"), host.alias("host"), path.alias("path"), read(F.col("html").cast("string")).alias("lines"))
+              .withColumn("content", F.xxhash64("lines")))
 
     # neighbours are found among hashes of lines, so the texts stay where they are; copies go by their first path
     distinct = (parsed.select("host", "path", "content", F.expr("transform(lines, x -> xxhash64(x))").alias("hashes"))
@@ -146,7 +128,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
               .join(ranked.select("host", (F.col("place") - 1).alias("place"), beside.alias("after")), ["host", "place"], "left")
               .withColumn("neighbour", F.when(F.coalesce(_alike("before") >= _alike("after"), F.col("after").isNull()), F.col("before.hashes")).otherwise(F.col("after.hashes"))))
     template = ws.save(paired.select("host", "content", shared("hashes", "neighbour").alias("template")).where("size(template) > 0"))
-    return parsed.join(template, ["host", "content"], "left").select("row", left_over("lines", "inside", "template").alias("text"))
+    own = F.when(F.col("template").isNull(), F.col("lines")).otherwise(F.filter("lines", lambda _, k: ~F.array_contains("template", k)))
+    return parsed.join(template, ["host", "content"], "left").select("row", F.array_join(own, "\n").alias("text"))
 
 
 def _alike(other: str) -> Column:
