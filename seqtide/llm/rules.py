@@ -24,6 +24,9 @@ SAMPLE = 2000
 _UPPER, _LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 _SYMBOLS = b"#*$%&|<>"
 
+#: Bytes that go on with a character, and first bytes of characters from U+0800 on.
+_FURTHER, _WIDE = bytes(range(0x80, 0xC0)), bytes(range(0xE0, 0xF8))
+
 
 def _count(text: bytes, of: bytes) -> int:
     return len(text) - len(text.translate(None, of))
@@ -40,9 +43,14 @@ def shouting(text: bytes) -> bool:
 
 
 def odd_word_length(text: bytes) -> bool:
-    """Words of fewer than 2 or more than 20 bytes on average."""
+    """Words of fewer than 2 or more than 20 characters on average.
+
+    Scripts that do without spaces have no such words: a text passes if more than a
+    third of its characters lie beyond U+07FF, as theirs do.
+    """
     found = text.split()
-    return not 2 * len(found) <= len(text) - _count(text, b" \t\n\r\x0b\x0c") <= 20 * len(found)
+    characters = len(text) - _count(text, _FURTHER + b" \t\n\r\x0b\x0c")
+    return not 2 * len(found) <= characters <= 20 * len(found) and 3 * _count(text, _WIDE) <= characters
 
 
 def repeated_lines(text: bytes) -> bool:

@@ -155,6 +155,22 @@ def test_mixture_is_never_a_block_off(spark):
         assert all(abs(taken[s] - k * w) < 1 for s, w in share.items())
 
 
+def test_mixture_follows_whole_number_weights_at_any_length(spark):
+    weights = {"a": 7, "b": 2, "c": 4}
+    rows = spark.range(130_000).selectExpr("id as doc_id", "if(id % 13 < 7, 'a', if(id % 13 < 9, 'b', 'c')) as source")
+    order = np.array([r[0] for r in mixing.mixed(rows, weights).orderBy("slot").select("row.source").collect()])
+    for source, weight in weights.items():
+        assert np.abs(np.cumsum(order == source) - np.arange(1, len(order) + 1) * weight / 13).max() < 1
+
+
+def test_weights_become_whole_numbers_or_are_refused():
+    assert mixing.whole_weights({"a": 0.25, "b": 0.75}) == {"a": 1, "b": 3}
+    assert mixing.whole_weights({"a": 14, "b": 4, "c": 8.0}) == {"a": 7, "b": 2, "c": 4}
+    for wrong in ({}, {"a": 0}, {"a": -1.0}, {"a": float("nan")}, {"a": 1 / 3, "b": 1}):
+        with pytest.raises(ValueError):
+            mixing.whole_weights(wrong)
+
+
 def test_page_text_leaves_out_what_surrounds_it(spark):
     page = ("<html><head><title>t</title></head><body><nav><a>menu</a></nav><div class='cookie-notice'>cookies</div>{}"
             "<aside>side</aside><form>form</form><section id=comments><p>comment</p></section><footer>foot</footer></body></html>")
@@ -179,6 +195,14 @@ def test_page_text_outside_the_article_stays(spark):
     assert {r[0]: r[1] for r in found.select("row.page_id", "text").collect()} == {0: "the whole story stands in a div", 1: "and so does the other one"}
 
 
+def test_a_story_keeps_the_part_outside_its_article(spark):
+    body = "<div>Site name</div><div>{0} opening</div><article><p>{0} story, which is much longer than that</article>"
+    rows = [(k, f"http://h/{k}", body.format(word)) for k, word in enumerate(("first", "second"))]
+    found = pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r[0]: r[1] for r in found.select("row.page_id", "text").collect()} == {
+        k: f"{word} opening\n{word} story, which is much longer than that" for k, word in enumerate(("first", "second"))}
+
+
 def test_template_goes_whatever_its_share(spark):
     body = "".join(f"<div>long line {k} of the menu</div>" for k in range(20)) + "<div>{}</div>"
     # the first story has three copies in a row
@@ -223,6 +247,14 @@ def test_rule_order_never_changes_the_verdict(spark, docs):
     assert verdict(ordered) == verdict(ordered[::-1]) == [not any(rule(r.text.encode()) for rule in rules.RULES) if r.text is not None else True for r in docs.collect()]
 
 
+def test_word_length_is_counted_in_characters():
+    # made-up words and sentences
+    chinese = " ".join("今天天气很好我们一起去公园散步吧大家都很高兴" for _ in range(41))
+    assert not rules.odd_word_length(chinese.encode())
+    assert not rules.odd_word_length(" ".join(["достопримечательно"] * 30).encode())
+    assert rules.odd_word_length(b"x" * 21 + b" " + b"y" * 21) and rules.odd_word_length(b"a b c")
+
+
 def test_word_and_repetition_counts(spark, docs):
     for r in docs.select("text", rules.measured(spark)("text").alias("m")).collect():
         found = re.findall(r"[^\x20\x09-\x0D]+", r.text or "")
