@@ -504,9 +504,9 @@ def augmented_copy_check(spark: SparkSession, folder: str, policies: str = "bt-0
     res = req.join(found, "aug_op", "left").select(
         "aug_op", F.lit(copies).alias("requested"), F.coalesce("found", F.lit(0)).cast("int").alias("found"),
     ).withColumn("ok", F.col("found") > F.lit(0.9 * copies))
-    bad = [r["aug_op"] for r in res.where(~F.col("ok")).collect()]
-    if bad:
-        raise RuntimeError(f"too few augmented copies for {bad}")
+    short = [f"{r['aug_op']} ({r['found']} of {copies})" for r in res.where(~F.col("ok")).orderBy("aug_op").collect()]
+    if short:
+        raise RuntimeError(f"too few augmented copies: {', '.join(short)}")
     return res
 
 

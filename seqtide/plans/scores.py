@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqtide.functions.labels import composite_age, composite_gender, valid_train_label
-from seqtide.functions.scores import first_argmax, has_nan, log_softmax, positive_flags, softmax
+from seqtide.functions.labels import N_AGE, N_GENDER, composite_age, composite_gender, valid_train_label
+from seqtide.functions.scores import array_sum, first_argmax, has_nan, log_softmax, positive_flags, softmax
 from seqtide.plans.ordering import global_rank, materialize
 from seqtide.plans.users import dev_train_users
 from seqtide.session import dataset_path
@@ -138,6 +138,39 @@ def submit_best_model(spark: SparkSession, folder: str, out: str | None = None,
     return rows
 
 
+def ensemble_submission(spark: SparkSession, folder: str, out: str | None = None, report: dict | None = None) -> DataFrame:
+    """One decision per test user from all models together, written as one headed CSV file.
+
+    Every score row becomes a distribution; a composite one gives an age and a gender
+    distribution.  A user's distributions are averaged over the models that have one, so
+    a model without the user changes nothing.  Score rows with a null or non-finite score
+    take no part.  ``report`` gets the test users without a decision as ``undecided``, a
+    table, with ``n_undecided``.
+    """
+    out = out or dataset_path(spark, folder, "ensemble_submission")
+    test = read_distinct(spark, folder, "user_seqs").where(F.col("split") == "test").select("user_id").distinct()
+    total = array_sum(F.col("scores"))
+    finite = F.forall("scores", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    share = F.when(F.col("kind") == "logit", softmax("scores")).when(total != 0, F.transform("scores", lambda x: x / total))
+    rows = scores(spark, folder).where(finite).join(test, "user_id", "left_semi").select("user_id", "task", share.alias("p"))
+    over = lambda places: sum((F.get("p", F.lit(k)) for k in places), F.lit(0.0))
+
+    def mean(task: str, width: int, composite) -> Column:
+        own = lambda k: F.when(F.col("task") == task, F.get("p", F.lit(k))).when(F.col("task") == "all", over(composite(k)))
+        return F.array(*(F.avg(own(k)) for k in range(width))).alias(f"{task}_probs")
+
+    number = lambda task: F.count(F.when(F.col("task").isin(task, "all"), F.col("p"))).cast("int").alias(f"n_{task}")
+    blended = rows.where("p is not null").groupBy("user_id").agg(
+        mean("age", N_AGE, lambda k: range(k, N_AGE * N_GENDER, N_AGE)), mean("gender", N_GENDER, lambda k: range(k * N_AGE, (k + 1) * N_AGE)), number("age"), number("gender"))
+    found = materialize(blended.where("n_age > 0 and n_gender > 0").select(
+        "user_id", first_argmax("age_probs").alias("predicted_age"), first_argmax("gender_probs").alias("predicted_gender"), "age_probs", "gender_probs", "n_age", "n_gender"))
+    write_csv(found.select("user_id", "predicted_age", "predicted_gender").coalesce(1), out)
+    if report is not None:
+        undecided = test.join(found, "user_id", "left_anti")
+        report.update(undecided=undecided, n_undecided=undecided.count())
+    return found
+
+
 # --------------------------------------------------------------- loss reports
 
 def _label_prob(z: Column, label: Column) -> Column:
