@@ -1,7 +1,7 @@
 """Vocabularies, token-id lookup and WordPiece encoding.
 
 Vocabulary files are small, fixed tables; every join to one broadcasts it only
-after checking its row count (``broadcast_bounded``), and falls back to a
+after checking its size (``broadcast_bounded``), and falls back to a
 shuffle join beyond the bound.  Per-document work stays in long form: tokens
 are exploded with their positions, joined, and regrouped in position order.
 """
@@ -12,23 +12,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqtide.functions.text import PY_WS
+from seqtide.plans.ordering import materialize
 
-# Largest table broadcast to every task; bigger tables are joined by shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
+# Most bytes of values broadcast to every executor; bigger tables are joined by shuffle.
+BROADCAST_MAX_BYTES = 128 << 20
 
 SPECIAL_TOKENS = ["[CLS]", "[SEP]", "[UNK]"]
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows.
+def value_bytes(df: DataFrame) -> Column:
+    """Bytes of a row's values: eight for each column and each entry of an array, and the length of a text."""
+    size = {"string": F.octet_length, "array": lambda c: F.size(c) * 8}
+    wide = [F.when(F.col(f.name).isNotNull(), size[f.dataType.typeName()](f.name)).otherwise(0) for f in df.schema if f.dataType.typeName() in size]
+    return sum(wide, F.lit(8 * len(df.columns))).cast("long")
+
+
+def broadcast_bounded(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` when its values take at most ``max_bytes``.
 
     For fixed input tables (vocabularies, vector files, dictionaries), whose
-    count is a cheap scan.  Tables derived by aggregation are joined plainly:
+    size is a cheap scan.  Tables derived by aggregation are joined plainly:
     adaptive execution measures their shuffle output and switches to a
     broadcast join only when it is small.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    total = df.agg(F.sum(value_bytes(df))).first()[0] or 0
+    return F.broadcast(df) if total <= max_bytes else df
 
 
 def strip_ws(col: Column | str) -> Column:
@@ -148,7 +156,8 @@ def wordpiece_docs(doc_words: DataFrame, keys: list[str], words_col: str, vocab:
                    out: str = "pieces", max_chars: int = 100, unk: str = "[UNK]") -> DataFrame:
     """Replace each row's word array by its WordPiece pieces, in order."""
     exploded = doc_words.select(*keys, F.posexplode_outer(words_col).alias("_wpos", "word"))
-    table = wordpiece_table(exploded.where(F.col("word").isNotNull()).select("word"), vocab, max_chars, unk)
+    # saved first: a join on top of an aggregate by word can't split a common word among tasks
+    table = materialize(wordpiece_table(exploded.where(F.col("word").isNotNull()).select("word"), vocab, max_chars, unk))
     joined = exploded.join(table, "word", "left")
     grouped = joined.groupBy(*keys).agg(F.array_sort(F.collect_list(F.when(
         F.col("_wpos").isNotNull(), F.struct(F.col("_wpos").alias("p"), F.col("pieces").alias("x"))
@@ -180,7 +189,8 @@ def encode_two_fields(df: DataFrame, keys: list[str], a_words: str, b_words: str
     )
     ex = df.select(*keys, F.posexplode_outer(tagged).alias("_i", "_fw")).select(
         *keys, "_i", F.col("_fw.f").alias("_f"), F.col("_fw.w").alias("word"))
-    table = wordpiece_id_table(ex.where(F.col("word").isNotNull()).select("word"), vocab, unk_id, max_chars)
+    # saved first, so that the join can split a common word among tasks
+    table = materialize(wordpiece_id_table(ex.where(F.col("word").isNotNull()).select("word"), vocab, unk_id, max_chars))
     j = ex.join(table, "word", "left")
     g = j.groupBy(*keys).agg(F.array_sort(F.collect_list(
         F.when(F.col("_i").isNotNull(), F.struct("_i", "_f", "ids")))).alias("_g"))

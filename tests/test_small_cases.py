@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from seqtide.functions import text as tx
 from seqtide.operators import encode, tagging as tg
-from seqtide.operators.vocab import wordpiece_docs
+from seqtide.operators.vocab import broadcast_bounded, value_bytes, wordpiece_docs
 from seqtide.plans import corpus, scores, tagging, tfidf
 from seqtide.plans.ordering import ordered_scan
 from seqtide.sources.tables import SCHEMAS
@@ -334,3 +334,11 @@ def test_blocked_decoding_matches_whole_sentences(spark):
     lb = {r["sent_id"]: (r["gold_score"], r["log_partition"]) for r in tg.path_losses(df, trans, long_threshold=5, block=4).collect()}
     for sid, (g, z) in lw.items():
         assert lb[sid][0] == pytest.approx(g) and lb[sid][1] == pytest.approx(z)
+
+
+def test_tables_are_broadcast_by_the_bytes_of_their_values(spark):
+    rows = spark.createDataFrame([("ab", [1.0, 2.0], 1), (None, None, None)], "token string, vector array<double>, id int")
+    assert [r[0] for r in rows.select(value_bytes(rows)).collect()] == [24 + 2 + 16, 24]
+    hinted = lambda df: "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+    assert hinted(broadcast_bounded(rows, 66)) and not hinted(broadcast_bounded(rows, 65))
+    assert hinted(broadcast_bounded(rows.limit(0), 0))
