@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from seqtide.operators import tagging as tg
+from seqtide.plans.ordering import ordered_scan
 
 
 def _plan(df, capsys) -> str:
@@ -16,3 +17,10 @@ def test_tokens_meet_their_neighbours_without_a_broadcast(spark, capsys):
     joined = tg.neighbour(tokens, ["sent_id"], "tag", -1, "before")
     assert "Broadcast" not in _plan(joined, capsys)
     assert {(r.sent_id, r.pos, r.before) for r in joined.collect()} == {(k // 10, k % 10, str(k - 1) if k % 10 else None) for k in range(20)}
+
+
+def test_numbering_has_a_fixed_number_of_tasks(spark, capsys):
+    rows = spark.range(100).selectExpr("id div 30 as doc", "id as line")
+    numbered = ordered_scan(rows, ["doc", "line"], segment_cols=["doc"], rank="place")
+    assert "REPARTITION_BY_NUM" in _plan(numbered, capsys)
+    assert {(r.line, r.place) for r in numbered.collect()} == {(k, k % 30) for k in range(100)}
