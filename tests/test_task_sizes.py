@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from seqtide.operators import tagging as tg
+from seqtide.plans import users
 from seqtide.plans.ordering import ordered_scan
 
 
@@ -24,3 +25,11 @@ def test_numbering_has_a_fixed_number_of_tasks(spark, capsys):
     numbered = ordered_scan(rows, ["doc", "line"], segment_cols=["doc"], rank="place")
     assert "REPARTITION_BY_NUM" in _plan(numbered, capsys)
     assert {(r.line, r.place) for r in numbered.collect()} == {(k, k % 30) for k in range(100)}
+
+
+def test_more_users_make_more_tasks(spark, small_dir, monkeypatch):
+    few = users.users(spark, small_dir)
+    monkeypatch.setattr(users, "BYTES_PER_TASK", 500)
+    many = users.users(spark, small_dir)
+    assert many.rdd.getNumPartitions() > few.rdd.getNumPartitions()
+    assert sorted(r.user_id for r in many.collect()) == sorted(r.user_id for r in few.collect())
