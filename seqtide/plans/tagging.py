@@ -4,8 +4,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +21,8 @@ from seqtide.sources.tables import read_table
 from seqtide.sources.tagged import read_numbered_lines, tagged_sentences
 
 SENT_KEYS = ["doc_id", "sent"]
+#: Numbers in a line of the vector file.
+VECTOR_DIM = 100
 
 
 def sentences(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +170,7 @@ def rewrite_phrases(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ vectors
 
-def pretrained_vectors(spark: SparkSession, folder: str, dim: int = 100) -> DataFrame:
+def pretrained_vectors(spark: SparkSession, folder: str, dim: int = VECTOR_DIM) -> DataFrame:
     good, _ = parse_vectors(read_table(spark, folder, "vector_lines"), dim)
     return good
 
@@ -189,9 +189,13 @@ def sequence_pooling(spark: SparkSession, folder: str, mode: str = "mean", posit
     vec = pretrained_vectors(spark, folder).select("token", "vector")
     s = valid_sentences(spark, folder)
     sent_keys = s.select(*SENT_KEYS).distinct()
+    # vectors of tokens that occur are few, even if the vector file is large
+    vec = materialize(vec.join(s.select("token").distinct(), "token", "left_semi"))
     hits = (s if positions is None else s.where(F.col("pos").isin(positions))).join(broadcast_bounded(vec), "token")
     wide = F.col("vector").cast("array<double>")
-    pick = {"mean": vector_to_array(Summarizer.mean(array_to_vector(wide))), "first": F.min_by(wide, "pos"), "last": F.max_by(wide, "pos")}[mode]
+    # plain sums add up in place, where a vector aggregate would sort every token together with its vector
+    mean = F.array(*[F.sum(wide[k]) / F.count(F.lit(1)) for k in range(VECTOR_DIM)])
+    pick = {"mean": mean, "first": F.min_by(wide, "pos"), "last": F.max_by(wide, "pos")}[mode]
     pooled = hits.groupBy(*SENT_KEYS).agg(F.count(F.lit(1)).cast("int").alias("n_found"), pick.alias("vector"))
     return sent_keys.join(pooled, SENT_KEYS, "left").select(*SENT_KEYS, F.coalesce("n_found", F.lit(0)).alias("n_found"), "vector")
 

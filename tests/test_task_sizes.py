@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from seqtide.operators import tagging as tg
-from seqtide.plans import users
+from seqtide.plans import tagging, users
 from seqtide.plans.ordering import ordered_scan
 
 
@@ -33,3 +33,13 @@ def test_more_users_make_more_tasks(spark, small_dir, monkeypatch):
     many = users.users(spark, small_dir)
     assert many.rdd.getNumPartitions() > few.rdd.getNumPartitions()
     assert sorted(r.user_id for r in many.collect()) == sorted(r.user_id for r in few.collect())
+
+
+def test_pooling_never_sorts_tokens_with_their_vectors(spark, tmp_path, capsys):
+    vectors = [(k, " ".join([token, *[x] * 100])) for k, (token, x) in enumerate([("a", "1"), ("b", "3")])]
+    lines = [(1, k, "train", line) for k, line in enumerate(["a O", "b O", "", "c O", ""])]
+    spark.createDataFrame(vectors, "line_no long, line string").write.parquet(f"{tmp_path}/vector_lines.parquet")
+    spark.createDataFrame(lines, "doc_id long, line_no long, split string, line string").write.parquet(f"{tmp_path}/tagged_lines.parquet")
+    pooled = tagging.sequence_pooling(spark, str(tmp_path))
+    assert "ObjectHashAggregate" not in _plan(pooled, capsys)
+    assert {(r.sent, r.n_found, r.vector and r.vector[99]) for r in pooled.collect()} == {(0, 2, 2.0), (1, 0, None)}
