@@ -43,3 +43,10 @@ def test_pooling_never_sorts_tokens_with_their_vectors(spark, tmp_path, capsys):
     pooled = tagging.sequence_pooling(spark, str(tmp_path))
     assert "ObjectHashAggregate" not in _plan(pooled, capsys)
     assert {(r.sent, r.n_found, r.vector and r.vector[99]) for r in pooled.collect()} == {(0, 2, 2.0), (1, 0, None)}
+
+
+def test_texts_that_compress_well_make_as_many_tasks(spark, tmp_path, monkeypatch):
+    same = spark.range(1000).selectExpr("id as user_id", "repeat('7 8 ', 250) as text", "1 as age", "1 as gender", "'train' as split")
+    same.coalesce(1).write.parquet(f"{tmp_path}/user_seqs.parquet")
+    monkeypatch.setattr(users, "BYTES_PER_TASK", 10_000)
+    assert users.users(spark, str(tmp_path)).rdd.getNumPartitions() == 100
