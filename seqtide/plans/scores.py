@@ -392,6 +392,8 @@ def merge_prediction_shards(spark: SparkSession, folder_path: str, out: str,
     merged = data.select(*[
         F.element_at("_a", F.array_position("_h", c).cast("int")).cast("long" if c == "user_id" else "int").alias(c)
         for c in columns])
+    # saved first, so that the task which writes the single file only copies rows
+    merged = materialize(merged)
     write_csv(merged.coalesce(1) if single_file else merged, out)
     if report is not None:
         report["repeated"] = merged.groupBy("user_id").count().where(F.col("count") > 1)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from seqtide.operators import tagging as tg
-from seqtide.plans import tagging, users
+from seqtide.plans import scores, tagging, users
 from seqtide.plans.ordering import ordered_scan
 
 
@@ -50,3 +50,12 @@ def test_texts_that_compress_well_make_as_many_tasks(spark, tmp_path, monkeypatc
     same.coalesce(1).write.parquet(f"{tmp_path}/user_seqs.parquet")
     monkeypatch.setattr(users, "BYTES_PER_TASK", 10_000)
     assert users.users(spark, str(tmp_path)).rdd.getNumPartitions() == 100
+
+
+def test_single_submission_file_only_copies_rows(spark, tmp_path, monkeypatch):
+    spark.range(3).selectExpr("id as user_id", "1 as predicted_age", "2 as predicted_gender").write.option("header", True).csv(f"{tmp_path}/in")
+    written = []
+    monkeypatch.setattr(scores, "write_csv", lambda df, out: written.append(df))
+    merged = scores.merge_prediction_shards(spark, f"{tmp_path}/in", f"{tmp_path}/out", single_file=True)
+    assert sorted(map(tuple, merged.collect())) == [(k, 1, 2) for k in range(3)]
+    assert "Window" not in written[0]._jdf.queryExecution().toString()
