@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -278,3 +280,14 @@ def test_empty_tables(spark):
     assert chat.chat_examples(empty(spark, "conv_id long, turn long, role string, text string")).count() == 0
     assert pages.main_texts(empty(spark, "page_id long, url string, html string")).count() == licenses.license_notices(nothing).count() == 0
     assert len(rules.by_rejections_per_cost(nothing)) == len(rules.RULES)
+
+
+def test_repeats_are_sought_in_bounded_memory():
+    draw = np.random.default_rng(1)
+    texts = [bytes(draw.integers(97, 122, 4000, dtype=np.uint8)).decode() for _ in range(512)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(512)), pa.array([0] * 512, pa.int32()), pa.array(texts)], names=["doc_id", "text_hash", "text"])
+    tracemalloc.start()
+    assert sum(r.num_rows for r in repeats._anchored_runs(200)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50 << 20
