@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from seqtide.operators import tagging as tg
-from seqtide.plans import scores, tagging, users
+from seqtide.plans import ordering, scores, tagging, users
 from seqtide.plans.ordering import ordered_scan
+from seqtide.sources import tagged
 
 
 def _plan(df, capsys) -> str:
@@ -52,6 +53,16 @@ def test_texts_that_compress_well_make_as_many_tasks(spark, tmp_path, monkeypatc
     assert users.users(spark, str(tmp_path)).rdd.getNumPartitions() == 100
 
 
+def test_sentences_are_joined_in_tasks_counted_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
+    made = []
+    monkeypatch.setattr(tagged, "materialize", lambda df: made.append(df) or df)
+    lines = spark.range(300).selectExpr("id div 100 as doc_id", "id as line_no", "'train' as split", "if(id % 5 = 4, '', 'a O') as line")
+    sents = tagged.tagged_sentences(lines)
+    assert {(r.doc_id, r.sent, r.pos) for r in sents.collect()} == {(d, s, p) for d in range(3) for s in range(20) for p in range(4)}
+    assert made[0].rdd.getNumPartitions() == 30
+
+
 def test_single_submission_file_only_copies_rows(spark, tmp_path, monkeypatch):
     spark.range(3).selectExpr("id as user_id", "1 as predicted_age", "2 as predicted_gender").write.option("header", True).csv(f"{tmp_path}/in")
     written = []
