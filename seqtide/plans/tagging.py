@@ -142,9 +142,12 @@ def prepare_tagging_corpus(spark: SparkSession, folder: str, out: str | None = N
     out = out or dataset_path(spark, folder, "prepare_tagging_corpus")
     s = sentences(spark, folder)
     ok = s.groupBy(*SENT_KEYS).agg(F.bool_and(F.col("valid") & tg.valid_iob_tag(F.col("tag"))).alias("_ok"))
-    ok.where(~F.col("_ok")).select(*SENT_KEYS).write.mode("overwrite").parquet(f"{out}/quarantine")
-    good = s.join(ok.where("_ok"), SENT_KEYS, "left_semi")
-    conv = tg.to_iobes(tg.to_iob2(good, SENT_KEYS, "tag", "_iob2"), SENT_KEYS, "_iob2", "iobes")
+    bad = materialize(ok.where(~F.col("_ok")).select(*SENT_KEYS))
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    # few sentences are invalid: leaving them out moves no others, and only tags travel to their neighbours
+    good = s.select(*SENT_KEYS, "pos", "split", "token", "tag").join(bad, SENT_KEYS, "left_anti")
+    iob2 = materialize(tg.to_iob2(good, SENT_KEYS, "tag", "_iob2").drop("tag"))
+    conv = tg.to_iobes(iob2, SENT_KEYS, "_iob2", "iobes")
     conv = materialize(conv.select(*SENT_KEYS, "pos", "split", "token", F.col("iobes").alias("tag")))
     maps = _saved(spark, f"{out}/maps", lambda: char_tag_maps(conv))
     chars = maps.where(F.col("kind") == "char").select(F.col("item").alias("token"), F.col("id").alias("char_id"))
