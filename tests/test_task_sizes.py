@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from seqtide.functions import text
 from seqtide.operators import tagging as tg
 from seqtide.plans import ordering, scores, tagging, users
 from seqtide.plans.ordering import ordered_scan
@@ -70,3 +73,11 @@ def test_single_submission_file_only_copies_rows(spark, tmp_path, monkeypatch):
     merged = scores.merge_prediction_shards(spark, f"{tmp_path}/in", f"{tmp_path}/out", single_file=True)
     assert sorted(map(tuple, merged.collect())) == [(k, 1, 2) for k in range(3)]
     assert "Window" not in written[0]._jdf.queryExecution().toString()
+
+
+def test_accents_are_stripped_in_batches_of_bounded_bytes(spark, monkeypatch):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    monkeypatch.setattr(text, "_lower_strip_udf", F.pandas_udf(lambda s: s.map(lambda _: str(len(s))), "string"))
+    long = spark.range(0, 2000, 1, 1).select(F.expr("repeat('é', 5000)").alias("text"))
+    rows = text.lower_strip_accents(long, "text", "rows_in_batch").select("rows_in_batch").distinct().collect()
+    assert max(int(r[0]) for r in rows) < 1000
