@@ -33,7 +33,11 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 8) -> DataFrame:
+#: Bytes of files in one batch.  Every batch visits all of the state, so small files share one.
+BATCH_BYTES = 1 << 30
+
+
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A file stream over one table in ``folder``: ``name.parquet`` as a folder of
     part files (new files are picked up as they land), or as a single file."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
@@ -41,7 +45,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(conf)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BATCH_BYTES)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)

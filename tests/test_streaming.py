@@ -36,3 +36,9 @@ def test_prepare_stream_resumes_and_drops_repeats(spark):
     quarantine = spark.read.schema("user_id bigint, text string, age int, gender int, split string, reason string") \
         .parquet(os.path.join(out, "quarantine"))
     assert [r["user_id"] for r in quarantine.collect()] == [101]
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    spark.createDataFrame(rows(range(40)), SCHEMAS["user_seqs"]).repartition(20).write.parquet(f"{tmp_path}/user_seqs.parquet")
+    assert jobs.stream_prepare_user_sequences(spark, str(tmp_path), out=f"{tmp_path}/out").count() == 40
+    assert not os.path.exists(f"{tmp_path}/out/_checkpoints/passing/commits/1")
