@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from seqtide.functions import text
 from seqtide.operators import tagging as tg
-from seqtide.plans import ordering, scores, tagging, users
+from seqtide.plans import models, ordering, scores, tagging, users
 from seqtide.plans.ordering import ordered_scan
 from seqtide.sources import tagged
 
@@ -56,6 +56,12 @@ def test_texts_that_compress_well_make_as_many_tasks(spark, tmp_path, monkeypatc
     assert users.users(spark, str(tmp_path)).rdd.getNumPartitions() == 100
 
 
+def test_fits_add_up_slopes_from_one_task_per_core(spark):
+    many = spark.range(0, 1000, 1, 100)
+    fitted = models.for_fitting(many)
+    assert fitted.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and fitted.count() == 1000
+
+
 def test_sentences_are_joined_in_tasks_counted_by_rows(spark, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
     made = []
