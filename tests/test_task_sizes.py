@@ -87,3 +87,12 @@ def test_accents_are_stripped_in_batches_of_bounded_bytes(spark, monkeypatch):
     long = spark.range(0, 2000, 1, 1).select(F.expr("repeat('é', 5000)").alias("text"))
     rows = text.lower_strip_accents(long, "text", "rows_in_batch").select("rows_in_batch").distinct().collect()
     assert max(int(r[0]) for r in rows) < 1000
+
+
+def test_small_files_of_many_users_are_not_packed_into_few_tasks(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 240, 1, 24).selectExpr("id as user_id", "repeat('7 ', 100) as text", "1 as age", "1 as gender", "'train' as split")
+    rows.write.parquet(f"{tmp_path}/user_seqs.parquet")
+    monkeypatch.setattr(users, "BYTES_PER_TASK", 1000)
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+    users.users(spark, str(tmp_path))
+    assert users.read_table(spark, str(tmp_path), "user_seqs").rdd.getNumPartitions() == 24
