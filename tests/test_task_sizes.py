@@ -96,3 +96,18 @@ def test_small_files_of_many_users_are_not_packed_into_few_tasks(spark, tmp_path
     spark.conf.unset("spark.sql.files.minPartitionNum")
     users.users(spark, str(tmp_path))
     assert users.read_table(spark, str(tmp_path), "user_seqs").rdd.getNumPartitions() == 24
+
+
+def _tagged_table(spark, folder, files=1):
+    lines = spark.range(0, 300, 1, files).selectExpr("id div 100 as doc_id", "id as line_no", "'train' as split", "if(id % 5 = 4, '', if(id = 1, 'a X-', 'a I-X')) as line")
+    lines.write.parquet(f"{folder}/tagged_lines.parquet")
+
+
+def test_small_files_of_many_lines_are_not_packed_into_few_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
+    _tagged_table(spark, tmp_path, files=24)
+    read = lambda: tagging.read_table(spark, str(tmp_path), "tagged_lines")
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert read().rdd.getNumPartitions() < 24
+    tagging.sentences(spark, str(tmp_path))
+    assert read().rdd.getNumPartitions() == 24
