@@ -15,7 +15,7 @@ from seqtide.functions.text import fold_digits as _fold
 from seqtide.operators import tagging as tg
 from seqtide.operators.vectors import lookup_with_fallback, parse_vectors, vector_forms
 from seqtide.operators.vocab import broadcast_bounded, special_ids, vocab_table
-from seqtide.plans.ordering import global_rank, materialize, ordered_scan, rank_within
+from seqtide.plans.ordering import dealt, global_rank, materialize, ordered_scan, rank_within
 from seqtide.session import dataset_path
 from seqtide.sources.tables import read_table
 from seqtide.sources.tagged import read_numbered_lines, tagged_sentences
@@ -165,7 +165,7 @@ def prepare_tagging_corpus(spark: SparkSession, folder: str, out: str | None = N
 def rewrite_phrases(spark: SparkSession, folder: str) -> DataFrame:
     pairs_df = read_table(spark, folder, "rewrite_pairs")
     latest = pairs_df.groupBy("source").agg(F.max_by("target", "entry_no").alias("target"))
-    s = valid_sentences(spark, folder)
+    s = dealt(valid_sentences(spark, folder).select(*SENT_KEYS, "pos", "token"), *SENT_KEYS)
     texts = s.groupBy(*SENT_KEYS).agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("_t")).select(
         *SENT_KEYS, F.array_join(F.transform("_t", lambda x: x["token"]), "").alias("text"))
     return tg.rewrite_texts(texts, SENT_KEYS, latest)

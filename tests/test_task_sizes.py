@@ -111,3 +111,12 @@ def test_small_files_of_many_lines_are_not_packed_into_few_tasks(spark, tmp_path
     assert read().rdd.getNumPartitions() < 24
     tagging.sentences(spark, str(tmp_path))
     assert read().rdd.getNumPartitions() == 24
+
+
+def test_phrases_are_rewritten_in_tasks_counted_by_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
+    _tagged_table(spark, tmp_path)
+    spark.createDataFrame([(1, "aa", "b")], "entry_no int, source string, target string").write.parquet(f"{tmp_path}/rewrite_pairs.parquet")
+    texts = tagging.rewrite_phrases(spark, str(tmp_path))
+    assert texts.rdd.getNumPartitions() == 24
+    assert [(r.text, r.rewritten) for r in texts.collect()] == [("aaaa", "bb")] * 60
