@@ -120,3 +120,14 @@ def test_phrases_are_rewritten_in_tasks_counted_by_rows(spark, tmp_path, monkeyp
     texts = tagging.rewrite_phrases(spark, str(tmp_path))
     assert texts.rdd.getNumPartitions() == 24
     assert [(r.text, r.rewritten) for r in texts.collect()] == [("aaaa", "bb")] * 60
+
+
+def test_tags_meet_their_neighbours_in_tasks_counted_by_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
+    _tagged_table(spark, tmp_path)
+    report = {}
+    tags = tagging.tag_scheme_iob2(spark, str(tmp_path), report)
+    assert tags.rdd.getNumPartitions() == 23
+    assert report == {"invalid_sentences": 1}
+    assert {(r.doc_id, r.sent, r.pos, r.iob2) for r in tags.collect()} == {
+        (d, s, p, "I-X" if p else "B-X") for d in range(3) for s in range(20) for p in range(4) if (d, s) != (0, 0)}
