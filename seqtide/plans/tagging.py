@@ -178,9 +178,15 @@ def pretrained_vectors(spark: SparkSession, folder: str, dim: int = VECTOR_DIM)
     return good
 
 
-def sequence_embedding(spark: SparkSession, folder: str) -> DataFrame:
+def vectors_of(spark: SparkSession, folder: str, tokens: DataFrame) -> DataFrame:
+    """``token`` and ``vector`` of the tokens that occur: few, even if the vector file is large."""
     vec = pretrained_vectors(spark, folder).select("token", "vector")
+    return materialize(vec.join(tokens.select("token").distinct(), "token", "left_semi"))
+
+
+def sequence_embedding(spark: SparkSession, folder: str) -> DataFrame:
     s = valid_sentences(spark, folder)
+    vec = vectors_of(spark, folder, s)
     return s.join(broadcast_bounded(vec), "token", "left").select(*SENT_KEYS, "pos", "token", "vector")
 
 
@@ -189,11 +195,9 @@ def sequence_pooling(spark: SparkSession, folder: str, mode: str = "mean", posit
 
     ``positions`` limits this to the tokens at these places of each sentence.
     """
-    vec = pretrained_vectors(spark, folder).select("token", "vector")
     s = valid_sentences(spark, folder)
     sent_keys = s.select(*SENT_KEYS).distinct()
-    # vectors of tokens that occur are few, even if the vector file is large
-    vec = materialize(vec.join(s.select("token").distinct(), "token", "left_semi"))
+    vec = vectors_of(spark, folder, s)
     hits = (s if positions is None else s.where(F.col("pos").isin(positions))).join(broadcast_bounded(vec), "token")
     wide = F.col("vector").cast("array<double>")
     # plain sums add up in place, where a vector aggregate would sort every token together with its vector

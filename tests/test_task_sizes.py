@@ -131,3 +131,15 @@ def test_tags_meet_their_neighbours_in_tasks_counted_by_rows(spark, tmp_path, mo
     assert report == {"invalid_sentences": 1}
     assert {(r.doc_id, r.sent, r.pos, r.iob2) for r in tags.collect()} == {
         (d, s, p, "I-X" if p else "B-X") for d in range(3) for s in range(20) for p in range(4) if (d, s) != (0, 0)}
+
+
+def test_only_vectors_of_tokens_that_occur_reach_the_sentences(spark, tmp_path, monkeypatch):
+    vectors = [(k, " ".join([f"t{k}", *[str(k)] * 100])) for k in range(50)]
+    spark.createDataFrame(vectors, "line_no long, line string").write.parquet(f"{tmp_path}/vector_lines.parquet")
+    lines = [(1, k, "train", line) for k, line in enumerate(["t3 O", "t3 O", "other O", ""])]
+    spark.createDataFrame(lines, "doc_id long, line_no long, split string, line string").write.parquet(f"{tmp_path}/tagged_lines.parquet")
+    joined = []
+    monkeypatch.setattr(tagging, "broadcast_bounded", lambda df: joined.append(df) or df)
+    found = tagging.sequence_embedding(spark, str(tmp_path))
+    assert {(r.pos, r.token, r.vector and r.vector[99]) for r in found.collect()} == {(0, "t3", 3.0), (1, "t3", 3.0), (2, "other", None)}
+    assert [r.token for r in joined[0].collect()] == ["t3"]
